@@ -39,13 +39,13 @@ def months_filter(months: list[tuple[int, int]]) -> Column:
 
 
 def staged(raw: DataFrame, manifest: DataFrame, spec: ServiceSpec, years,
-           keep: str = "all") -> tuple[DataFrame, DataFrame, list[tuple[int, int]]]:
-    """Lazy staging rows of the good months of ``years``, their month status, and the months.
+           keep: str = "all") -> tuple[DataFrame, list, list[tuple[int, int]]]:
+    """Lazy staging rows of the good months of ``years``, the month status rows, and the months.
 
     ``keep='last'`` keeps only the last good month, which is what a job that
     overwrites staging once per month leaves behind.
     """
-    status = mf.month_status(manifest, [spec.name], list(years))
+    status = mf.status_rows(mf.month_status(manifest, [spec.name], list(years)))
     good = mf.good_months(status, spec.name)
     if not good:
         raise NoGoodMonth(f"{spec.name} {list(years)}: no month can be staged")
@@ -83,17 +83,16 @@ def stage_service(raw: DataFrame, manifest: DataFrame, spec: ServiceSpec, years,
     return StageResult(table, report, good)
 
 
-def _report(spark: SparkSession, spec: ServiceSpec, status: DataFrame,
+def _report(spark: SparkSession, spec: ServiceSpec, status: list,
             good: list[tuple[int, int]], counts: dict) -> DataFrame:
     rows = []
-    for r in status.collect():  # at most 12 rows per requested year
-        y, m = int(r["year"]), int(r["month"])
+    for _, y, m, st, reason in status:  # at most 12 rows per requested year
         if (y, m) in good:
             rows.append((spec.name, y, m, "loaded", None, int(counts.get(f"m{y}_{m}", 0))))
-        elif r["status"] == "loaded":
+        elif st == "loaded":
             rows.append((spec.name, y, m, "skipped", "not_last", 0))
         else:
-            rows.append((spec.name, y, m, "failed", r["reason"], 0))
+            rows.append((spec.name, y, m, "failed", reason, 0))
     return spark.createDataFrame(sorted(rows), REPORT_SCHEMA)
 
 

@@ -72,15 +72,19 @@ def month_status(manifest: DataFrame, services, years) -> DataFrame:
         reason.alias("reason"))
 
 
-def good_months(status: DataFrame, service: str) -> list[tuple[int, int]]:
-    """(year, month) pairs of the good months of one service.
+def status_rows(status: DataFrame) -> list[tuple[str, int, int, str, str | None]]:
+    """The month status as (service, year, month, status, reason) tuples.
 
     The status frame has at most 12 rows per service-year, so collecting it is bounded
     by the calendar, not by the data.
     """
-    rows = (status.where((F.col("service") == service) & (F.col("status") == "loaded"))
-                  .select("year", "month").collect())
-    return sorted((int(r["year"]), int(r["month"])) for r in rows)
+    return sorted((r["service"], int(r["year"]), int(r["month"]), r["status"], r["reason"])
+                  for r in status.collect())
+
+
+def good_months(rows, service: str) -> list[tuple[int, int]]:
+    """(year, month) pairs of the good months of one service, from :func:`status_rows`."""
+    return sorted((y, m) for s, y, m, st, _ in rows if s == service and st == "loaded")
 
 
 def landing_audit(manifest: DataFrame, services=("green", "yellow"), years=(2022, 2023)) -> DataFrame:
