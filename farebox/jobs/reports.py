@@ -40,6 +40,7 @@ def _fact_report(fn, with_zones: bool):
         return fn(fact, src.zones) if with_zones else fn(fact)
     job.__name__ = fn.__name__
     job.__doc__ = f"Load the fact, then: {(fn.__doc__ or '').strip().splitlines()[0]}"
+    job.over_fact = (lambda fact, src: fn(fact, src.zones)) if with_zones else (lambda fact, src: fn(fact))
     return job
 
 
@@ -48,6 +49,7 @@ def _staged_report(fn):
         return fn(staged_both(sources(spark, data_dir)))
     job.__name__ = fn.__name__
     job.__doc__ = f"Stage both feeds, then: {(fn.__doc__ or '').strip().splitlines()[0]}"
+    job.over_staged = fn
     return job
 
 

@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A batch with at most this many rows has its keys broadcast (8 bytes each, so the
-# broadcast stays below ~64 MB); larger batches use a shuffled anti-join.
-BROADCAST_KEY_ROWS = 8_000_000
+# A batch whose key column is estimated at no more than this many bytes has its keys
+# broadcast; larger batches use a shuffled anti-join.
+BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and column widths; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def new_trips(batch: DataFrame, existing: DataFrame, key: str = "code_trip",
-              batch_rows: int | None = None,
-              broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+              broadcast_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:
     """Batch rows whose key occurs nowhere in ``existing`` (a ``NOT EXISTS`` on the key).
 
     Every batch row sharing a new key is kept; duplicates inside the batch are not
     removed. Only the key column of ``existing`` is read.
 
-    When the caller knows the batch is small (``batch_rows`` within
-    ``broadcast_rows``), the batch keys are broadcast into a semi-join over the
-    existing keys, so the large side is scanned once and never shuffled; the few
-    matching keys are then broadcast back into the anti-join. Otherwise a plain
-    anti-join lets the optimizer shuffle both sides on the key (with adaptive skew
-    handling).
+    When the batch's key column is estimated within ``broadcast_bytes``, the batch
+    keys are broadcast into a semi-join over the existing keys, so the large side
+    is scanned once and never shuffled; the matching keys (at most the batch's)
+    are then broadcast back into the anti-join. Otherwise a plain anti-join lets
+    the optimizer shuffle both sides on the key, with adaptive skew handling.
     """
     existing_keys = existing.select(key)
-    if batch_rows is not None and batch_rows <= broadcast_rows:
+    if estimated_bytes(batch.select(key)) <= broadcast_bytes:
         hits = existing_keys.join(F.broadcast(batch.select(key)), key, "left_semi").distinct()
         return batch.join(F.broadcast(hits), key, "left_anti")
     return batch.join(existing_keys, key, "left_anti")

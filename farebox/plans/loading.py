@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import month_start
 from farebox.operators.conform import project_fact, union_services
-from farebox.operators.delta import BROADCAST_KEY_ROWS, new_trips
+from farebox.operators.delta import new_trips
 from farebox.plans.staging import read_staging
 from farebox.plans.warehouse import Warehouse
 from farebox.schemas import FACT_COLUMNS, FACT_PARTITIONS, FACT_SCHEMA, GREEN, YELLOW
@@ -25,11 +25,11 @@ SOURCE = ("src_year", "src_month")
 
 
 def production_delta(green: DataFrame, yellow: DataFrame, existing: DataFrame,
-                     batch_rows: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Both staging frames in the fact shape, minus rows whose key ``existing`` holds."""
     batch = union_services(project_fact(green, GREEN, keep), project_fact(yellow, YELLOW, keep),
                            keep=keep)
-    return new_trips(batch, existing, batch_rows=batch_rows)
+    return new_trips(batch, existing)
 
 
 def with_pickup_month(fact: DataFrame) -> DataFrame:
@@ -57,12 +57,6 @@ class LoadResult:
     units_done: list[str] = field(default_factory=list)
 
 
-def _broadcast_size(green: DataFrame, yellow: DataFrame) -> int | None:
-    """Row count of the batch if it is small enough to broadcast its keys, else None."""
-    n = green.select("code_trip").union(yellow.select("code_trip")).limit(BROADCAST_KEY_ROWS + 1).count()
-    return n if n <= BROADCAST_KEY_ROWS else None
-
-
 def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
               mode: str = "append", by_month: bool = False,
               max_units: int | None = None) -> LoadResult:
@@ -82,10 +76,9 @@ def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
         return LoadResult(load_id, skipped=True)
     green, yellow = staged_range(spark, wh, start, end)
     existing = wh.read_fact(spark)
-    n = _broadcast_size(green, yellow)
 
     if mode == "replace":
-        delta = production_delta(green, yellow, existing, batch_rows=n)
+        delta = production_delta(green, yellow, existing)
         obs = Observation(f"load_{load_id}")
         delta = delta.observe(obs, F.count(F.lit(1)).alias("rows"))
         tables.replace_table(with_pickup_month(delta), wh.fact, partition_by=FACT_PARTITIONS)
@@ -95,7 +88,7 @@ def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
         raise ValueError("mode must be 'append' or 'replace'")
 
     if not by_month:
-        delta = production_delta(green, yellow, existing, batch_rows=n)
+        delta = production_delta(green, yellow, existing)
         obs = Observation(f"load_{load_id}")
         delta = delta.observe(obs, F.count(F.lit(1)).alias("rows"))
         tables.append_table(with_pickup_month(delta), wh.fact, partition_by=FACT_PARTITIONS)
@@ -104,7 +97,7 @@ def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
 
     pending = f"{load_dir}/delta"
     if not tables.table_exists(spark, pending):
-        delta = production_delta(green, yellow, existing, batch_rows=n, keep=SOURCE)
+        delta = production_delta(green, yellow, existing, keep=SOURCE)
         tables.replace_table(delta, pending, partition_by=SOURCE)
     snap = tables.current_snapshot(spark, pending)
     units = sorted(fs.leaf_dirs(spark, snap))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.plans.loading import Batch, load_fact, run_loads
 from farebox.plans.staging import stage_service, truncate_staging
@@ -20,8 +21,8 @@ DIMENSIONS = ("vendor", "payment", "rate_code", "store_fwd_flag", "location")
 def build_dimensions(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> DataFrame:
     """Write the five dimension tables, replacing old ones; return (dimension, rows).
 
-    The zone table is read with the declared zone schema. Row counts are taken from
-    the written tables (five tiny scans).
+    The zone table is read with the declared zone schema. Row counts are observed
+    while each table is written.
     """
     frames = {
         "vendor": dims.dim_vendor(spark),
@@ -32,9 +33,10 @@ def build_dimensions(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> Da
     }
     sizes = []
     for name in DIMENSIONS:
-        df = frames[name]
+        obs = Observation(f"dim_{name}")
+        df = frames[name].observe(obs, F.count(F.lit(1)).alias("rows"))
         tables.replace_table(df.coalesce(1), wh.dim(name))
-        sizes.append((name, tables.read_table(spark, wh.dim(name), df.schema).count()))
+        sizes.append((name, tables.observed(obs)))
     return spark.createDataFrame(sizes, "dimension string, rows bigint")
 
 
