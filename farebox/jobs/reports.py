@@ -130,3 +130,29 @@ dim_payment = _dimension_job("payment", dims.dim_payment)
 dim_rate_code = _dimension_job("rate_code", dims.dim_rate_code)
 dim_store_fwd_flag = _dimension_job("store_fwd_flag", dims.dim_store_fwd_flag)
 dim_location = _dimension_job("location", dims.dim_location)
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact, then rank zones by PageRank over the trip flow graph."""
+    from farebox.plans.analytics import zone_flow_rank as rank
+    fact, src, _ = _fact(spark, data_dir)
+    return rank(fact, src.zones)
+
+
+def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a fare model on staged 2022 trips and predict staged 2023 trips."""
+    from farebox.plans.analytics import fare_estimate_model as fit
+    src = sources(spark, data_dir)
+    return fit(staged_both(src, (2022,)), staged_both(src, (2023,)))
+
+
+def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact, then forecast next month's hourly pickups per zone, weekday and hour."""
+    import datetime as dt
+
+    from farebox.plans.analytics import demand_forecast
+    from farebox.sources import manifest as mf
+    fact, src, _ = _fact(spark, data_dir)
+    status = mf.status_rows(mf.month_status(src.manifest, ["green", "yellow"], [2022, 2023]))
+    y, m = max((y, m) for _, y, m, st, _ in status if st == "loaded")
+    return demand_forecast(fact, dt.date(y, m, 1))
