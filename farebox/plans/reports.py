@@ -297,24 +297,34 @@ def null_code_counts(fact: DataFrame) -> DataFrame:
     return out.select("taxi_type", "column_name", F.col("nulls").cast("bigint"), "rows")
 
 
+def repeated_keys(df: DataFrame, key: str = "code_trip") -> DataFrame:
+    """Rows whose key occurs more than once.
+
+    Keys are counted first (a partially aggregated key-only shuffle); only the rows
+    of repeated keys go on, through a semi-join that adaptive execution broadcasts
+    when the repeated keys are few, so the full rows are not shuffled.
+    """
+    keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(key)
+    return df.join(keys, key, "left_semi")
+
+
 def duplicate_trip_keys(fact: DataFrame) -> DataFrame:
     """Keys held by several fact rows, with whether those rows are all identical.
 
-    Rows are first reduced to distinct variants with their counts, then variants
-    are counted per key; both steps aggregate partially, so a hot key is fine.
+    Rows of repeated keys are reduced to distinct variants with their counts, then
+    variants are counted per key; both steps aggregate partially, so a hot key is fine.
     """
     cols = fact.columns
-    variants = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    variants = repeated_keys(fact).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     per_key = (variants.groupBy("code_trip")
                        .agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("__variants")))
-    return (per_key.where(F.col("rows") > 1)
-                   .select("code_trip", "rows", (F.col("__variants") == 1).alias("identical")))
+    return per_key.select("code_trip", "rows", (F.col("__variants") == 1).alias("identical"))
 
 
 def key_collisions(keyed: DataFrame) -> DataFrame:
     """Keys shared by rows whose eight key fields differ (NULL equal to NULL)."""
     from farebox.schemas import KEY_COLUMNS
-    combos = keyed.select("code_trip", *KEY_COLUMNS).distinct()
+    combos = repeated_keys(keyed.select("code_trip", *KEY_COLUMNS)).distinct()
     return (combos.groupBy("code_trip").agg(F.count(F.lit(1)).alias("variants"))
                   .where(F.col("variants") > 1))
 

@@ -96,7 +96,7 @@ def scan_year_files(spark: SparkSession, root: str, spec: ServiceSpec, year: int
     for members in groups.values():
         paths = [p for _, p in members]
         df = spark.read.parquet(*paths)
-        month_of = F.regexp_extract(F.col("_metadata.file_path"), r"-(\d{2})\.parquet$", 1)
+        month_of = F.regexp_extract(F.col("_metadata.file_path"), r"_tripdata_\d{4}-(\d{2})\.parquet", 1)
         df = df.withColumns({"src_year": F.lit(year).cast("int"),
                              "src_month": month_of.cast("int")})
         parts.append(conform(df, spec))
