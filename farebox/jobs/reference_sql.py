@@ -511,3 +511,105 @@ def by_query() -> dict[str, str]:
         "null_code_counts": NULL_CODE_COUNTS_SQL,
         "staging_fact_reconciliation": STAGING_FACT_RECONCILIATION_SQL,
     }
+
+
+# Results that carry code_trip, stated without it (tests drop the key before comparing).
+_FACT_COLS = ("taxi_type, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "
+              "ratecodeid, store_and_fwd_flag, pickup_location_id, dropoff_location_id, payment_type, "
+              "fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, "
+              "congestion_surcharge, airport_fee, total_amount, trip_type")
+
+_SAME_KEY = """a.taxi_type = b.taxi_type
+      AND a.vendor_id IS NOT DISTINCT FROM b.vendor_id
+      AND a.pickup_datetime IS NOT DISTINCT FROM b.pickup_datetime
+      AND a.dropoff_datetime IS NOT DISTINCT FROM b.dropoff_datetime
+      AND a.passenger_count IS NOT DISTINCT FROM b.passenger_count
+      AND a.trip_distance IS NOT DISTINCT FROM b.trip_distance
+      AND a.pickup_location_id IS NOT DISTINCT FROM b.pickup_location_id
+      AND a.dropoff_location_id IS NOT DISTINCT FROM b.dropoff_location_id"""
+
+STAGE_GREEN_2022_SQL = f"""{FACT_CTE}
+SELECT * EXCLUDE (airport_fee) FROM staged_green WHERE src_year = 2022"""
+
+STAGE_YELLOW_2022_SQL = f"""{FACT_CTE}
+SELECT * EXCLUDE (ehail_fee, trip_type) FROM staged_yellow WHERE src_year = 2022"""
+
+STAGE_GREEN_LAST_MONTH_2022_SQL = f"""{FACT_CTE}
+SELECT * EXCLUDE (airport_fee) FROM staged_green
+WHERE src_year = 2022 AND src_month = (SELECT max(src_month) FROM staged_green WHERE src_year = 2022)"""
+
+UNION_SERVICES_ROWS_SQL = f"""{FACT_CTE}
+SELECT {_FACT_COLS} FROM fact_rows"""
+
+NEW_TRIPS_2023_ROWS_SQL = f"""{FACT_CTE}
+SELECT {_FACT_COLS} FROM fact_all WHERE src_year = 2023"""
+
+REPLACE_AS_WRITTEN_ROWS_SQL = f"""{FACT_CTE},
+b AS (SELECT * FROM fact_rows WHERE src_year * 100 + src_month BETWEEN 202207 AND 202312),
+new_in_b AS (SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM fact_a a WHERE {_SAME_KEY}))
+SELECT {_FACT_COLS} FROM b AS a WHERE NOT EXISTS (
+  SELECT 1 FROM new_in_b b WHERE {_SAME_KEY})"""
+
+RUN_SERVICE_YEAR_ROWS_SQL = f"""{FACT_CTE}
+SELECT {_FACT_COLS} FROM fact_a
+UNION ALL
+SELECT {_FACT_COLS} FROM fact_rows b
+WHERE b.taxi_type = 'Yellow' AND b.src_year = 2023
+  AND NOT EXISTS (SELECT 1 FROM fact_a a WHERE {_SAME_KEY})"""
+
+LATEST_VERSION_ROWS_SQL = f"""{FACT_CTE},
+ranked AS (
+  SELECT *, max(src_year * 100 + src_month) OVER (PARTITION BY taxi_type, vendor_id, pickup_datetime,
+         dropoff_datetime, passenger_count, trip_distance, pickup_location_id, dropoff_location_id) AS last_ym
+  FROM fact_rows
+)
+SELECT {_FACT_COLS} FROM ranked WHERE src_year * 100 + src_month = last_ym"""
+
+FIRST_VERSION_ROWS_SQL = f"""{FACT_CTE},
+ranked AS (
+  SELECT *, min(src_year * 100 + src_month) OVER (PARTITION BY taxi_type, vendor_id, pickup_datetime,
+         dropoff_datetime, passenger_count, trip_distance, pickup_location_id, dropoff_location_id) AS first_ym
+  FROM fact_rows
+)
+SELECT {_FACT_COLS} FROM ranked WHERE src_year * 100 + src_month = first_ym"""
+
+LATE_TRIPS_ROWS_SQL = f"""{FACT_CTE}
+SELECT taxi_type, src_year, src_month, pickup_datetime,
+       CAST(src_year * 12 + src_month - (year(pickup_datetime) * 12 + month(pickup_datetime)) AS INTEGER)
+         AS months_early
+FROM staged
+WHERE pickup_datetime IS NOT NULL
+  AND year(pickup_datetime) * 12 + month(pickup_datetime) <> src_year * 12 + src_month"""
+
+FARE_RECONCILIATION_ROWS_SQL = f"""{FACT_CTE},
+c AS (
+  SELECT taxi_type, src_year, src_month, total_amount,
+    coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+    + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+    + coalesce(airport_fee, 0) + coalesce(ehail_fee, 0) AS components
+  FROM staged
+)
+SELECT taxi_type, src_year, src_month, total_amount, components, total_amount - components AS difference
+FROM c WHERE total_amount IS NULL OR abs(total_amount - components) > 0.01"""
+
+
+def keyless_by_query() -> dict[str, str]:
+    """Reference SQL for results that carry code_trip, to compare with the key column dropped."""
+    return {
+        "stage_green_year": STAGE_GREEN_2022_SQL,
+        "stage_yellow_year": STAGE_YELLOW_2022_SQL,
+        "write_staging_overwrite": STAGE_GREEN_2022_SQL,
+        "cap_output_files": STAGE_GREEN_2022_SQL,
+        "stage_last_month_as_written": STAGE_GREEN_LAST_MONTH_2022_SQL,
+        "union_services": UNION_SERVICES_ROWS_SQL,
+        "new_trips": NEW_TRIPS_2023_ROWS_SQL,
+        "production_delta": NEW_TRIPS_2023_ROWS_SQL,
+        "load_fact_incremental": FACT_CTE + " SELECT * FROM fact",
+        "load_fact_replace_as_written": REPLACE_AS_WRITTEN_ROWS_SQL,
+        "run_service_year": RUN_SERVICE_YEAR_ROWS_SQL,
+        "backfill_all_years": FACT_CTE + " SELECT * FROM fact",
+        "resume_after_stop": FACT_CTE + " SELECT * FROM fact",
+        "upsert_resent_trips": LATEST_VERSION_ROWS_SQL,
+        "late_trips": LATE_TRIPS_ROWS_SQL,
+        "fare_reconciliation": FARE_RECONCILIATION_ROWS_SQL,
+    }

@@ -358,7 +358,12 @@ def fare_reconciliation(staged: DataFrame, tolerance: float = 0.01) -> DataFrame
 
 
 def resent_trip_changes(staged: DataFrame) -> DataFrame:
-    """Trips sent again in a later file with different money fields."""
+    """Trips sent again in a later file with different money fields.
+
+    Only rows of repeated keys take part (a key-only count comes first).
+    """
+    staged = repeated_keys(staged.select("code_trip", "taxi_type", "src_year", "src_month",
+                                         "total_amount", "fare_amount"))
     ym = monthly_source_rank()
     per_month = (staged.withColumn("__ym", ym)
                        .groupBy("code_trip", "taxi_type", "__ym")

@@ -89,3 +89,18 @@ def test_late_trips_sign_and_rollup_levels(spark):
                              {"code_trip": 2, "taxi_type": "Green", "pickup_datetime": None, "total_amount": 2.0}])
     levels = sorted((r["level"], r["trips"]) for r in rp.revenue_rollup(fact).collect())
     assert levels == [("month", 1), ("month", 1), ("service", 2), ("total", 2)]
+
+
+def test_fare_model_halves_the_mean_baseline_error(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from farebox.jobs import reports
+    from farebox.jobs.common import sources, staged_both
+    out = reports.fare_estimate_model(spark, sf_dir)
+    train = staged_both(sources(spark, sf_dir), (2022,)).where(
+        "fare_amount BETWEEN 0 AND 500 AND trip_distance BETWEEN 0 AND 100 "
+        "AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
+    mean = train.agg(F.avg("fare_amount")).first()[0]
+    mae, base = out.agg(F.avg(F.abs(F.col("fare_amount") - F.col("predicted_fare"))),
+                        F.avg(F.abs(F.col("fare_amount") - F.lit(mean)))).first()
+    assert mae <= base / 2

@@ -52,3 +52,27 @@ def test_job_matches_reference(name, spark, sf_dir, con, loaded, staged):
 def test_fact_rows_match_reference(con, loaded):
     fact = loaded[0].drop("code_trip")
     assert_same(fact, con, ref.FACT_CTE + " SELECT * FROM fact")
+
+
+KEYED_JOBS = {
+    "stage_green_year": pipeline.stage_green_year, "stage_yellow_year": pipeline.stage_yellow_year,
+    "write_staging_overwrite": pipeline.write_staging_overwrite, "cap_output_files": pipeline.cap_output_files,
+    "stage_last_month_as_written": pipeline.stage_last_month_as_written,
+    "union_services": core.union_services, "new_trips": core.new_trips_job,
+    "production_delta": pipeline.production_delta_job,
+    "load_fact_replace_as_written": pipeline.load_fact_replace_as_written,
+    "run_service_year": pipeline.run_service_year, "backfill_all_years": pipeline.backfill_all_years,
+    "resume_after_stop": pipeline.resume_after_stop, "upsert_resent_trips": pipeline.upsert_resent_trips,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ref.keyless_by_query()))
+def test_keyed_job_matches_reference_without_key(name, spark, sf_dir, con, loaded, staged):
+    sql = ref.keyless_by_query()[name]
+    if name == "load_fact_incremental":
+        df = loaded[0]
+    elif name in KEYED_JOBS:
+        df = KEYED_JOBS[name](spark, sf_dir)
+    else:
+        df = getattr(reports, name).over_staged(staged)
+    assert_same(df.drop("code_trip"), con, sql)
