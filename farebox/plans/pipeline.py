@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.plans.concurrent import run_all
 from farebox.plans.loading import Batch, load_fact, run_loads
 from farebox.plans.staging import stage_service, truncate_staging
 from farebox.plans.warehouse import Sources, Warehouse
@@ -31,13 +32,16 @@ def build_dimensions(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> Da
         "store_fwd_flag": dims.dim_store_fwd_flag(spark),
         "location": dims.dim_location(zones),
     }
-    sizes = []
-    for name in DIMENSIONS:
-        obs = Observation(f"dim_{name}")
-        df = frames[name].observe(obs, F.count(F.lit(1)).alias("rows"))
-        tables.replace_table(df.coalesce(1), wh.dim(name))
-        sizes.append((name, tables.observed(obs)))
-    return spark.createDataFrame(sizes, "dimension string, rows bigint")
+    def write(name):
+        def task():
+            obs = Observation(f"dim_{name}")
+            df = frames[name].observe(obs, F.count(F.lit(1)).alias("rows"))
+            tables.replace_table(df.coalesce(1), wh.dim(name))
+            return tables.observed(obs)
+        return task
+
+    counts = run_all({name: write(name) for name in DIMENSIONS}, max_workers=len(DIMENSIONS))
+    return spark.createDataFrame([(n, counts[n]) for n in DIMENSIONS], "dimension string, rows bigint")
 
 
 def read_dimension(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
@@ -91,10 +95,10 @@ STANDARD_LOADS = [BATCH_A, BATCH_B, BATCH_B_AGAIN]
 
 
 def stage_all(spark: SparkSession, wh: Warehouse, src: Sources, years=(2022, 2023)) -> dict:
-    """Stage every good month of ``years`` for both services; returns the stage results."""
-    return {spec.name: stage_service(src.feed(spec), src.manifest, spec, list(years),
-                                     wh.staging(spec.name))
-            for spec in (GREEN, YELLOW)}
+    """Stage every good month of ``years`` for both services (concurrently); returns the results."""
+    def task(spec):
+        return lambda: stage_service(src.feed(spec), src.manifest, spec, list(years), wh.staging(spec.name))
+    return run_all({spec.name: task(spec) for spec in (GREEN, YELLOW)})
 
 
 def load_standard_fact(spark: SparkSession, wh: Warehouse, src: Sources,
