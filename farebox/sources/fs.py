@@ -64,3 +64,11 @@ def leaf_dirs(spark: SparkSession, path: str) -> list[str]:
         parent = str(fp.getParent().toString())
         dirs.add(parent[len(root):].strip("/"))
     return sorted(dirs)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a metadata call; 0 when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

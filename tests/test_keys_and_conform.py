@@ -28,6 +28,7 @@ D = dt.datetime(2022, 1, 1, 0, 15, 33)
 
 
 def green_row(passengers=1.0, pu=42, do=42, fare=5.0, **kw):
+    """A made-up green trip; keyword arguments override its fields."""
     row = dict(VendorID=2, lpep_pickup_datetime=P, lpep_dropoff_datetime=D, store_and_fwd_flag="N",
                RatecodeID=1.0, PULocationID=pu, DOLocationID=do, passenger_count=passengers, trip_distance=0.44,
                fare_amount=fare, extra=0.0, mta_tax=0.5, tip_amount=0.0, tolls_amount=0.0, ehail_fee=None,
@@ -38,6 +39,7 @@ def green_row(passengers=1.0, pu=42, do=42, fare=5.0, **kw):
 
 
 def yellow_row(passengers=1.0, **kw):
+    """A made-up yellow trip; keyword arguments override its fields."""
     row = dict(VendorID=2, tpep_pickup_datetime=P, tpep_dropoff_datetime=D, passenger_count=passengers,
                trip_distance=0.44, RatecodeID=1.0, store_and_fwd_flag="N", PULocationID=42, DOLocationID=42,
                payment_type=1, fare_amount=5.0, extra=0.0, mta_tax=0.5, tip_amount=0.0, tolls_amount=0.0,

@@ -37,6 +37,7 @@ def t(month, day, minute):
 
 @pytest.fixture()
 def feeds(spark):
+    """Made-up feeds and manifest covering repeats, resends and every kind of bad month."""
     green = frame(spark, [
         green_row(lpep_pickup_datetime=t(1, 3, 0), src_month=1),
         green_row(lpep_pickup_datetime=t(1, 3, 0), src_month=1),             # exact repeat in one file

@@ -44,3 +44,23 @@ def test_reports_broadcast_zones_and_use_no_python(spark, small):
         assert "Python" not in p
         assert "SortMergeJoin" not in p
     assert "BroadcastHashJoin" in plan(rp.performance_summary(fact, small.zones))
+
+
+def test_shuffled_anti_join_agrees_with_broadcast_path(spark, small):
+    batch = project_fact(staged_service(small, GREEN, (2022, 2023)), GREEN)
+    existing = project_fact(staged_service(small, GREEN, (2022,)), GREEN)
+    small_path = new_trips(batch, existing)
+    large_path = new_trips(batch, existing, broadcast_bytes=0)
+    assert "LeftSemi" not in plan(large_path)
+    rows = sorted(tuple(r) for r in small_path.collect())
+    assert rows == sorted(tuple(r) for r in large_path.collect())
+    assert len(rows) == batch.count() - batch.join(existing.select("code_trip").distinct(), "code_trip").count()
+
+
+def test_sizing_scales_partitions_with_input(spark, data_root):
+    from farebox.plans.sizing import shuffle_partitions_for, sizing_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
+    assert shuffle_partitions_for(10 * 1024 ** 3) == 40
+    conf = sizing_for(spark, os.path.join(data_root, "sf0.01"))
+    assert conf["spark.sql.shuffle.partitions"] == "8"
