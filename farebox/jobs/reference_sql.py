@@ -510,6 +510,7 @@ def by_query() -> dict[str, str]:
         "unmatched_codes": UNMATCHED_CODES_SQL,
         "null_code_counts": NULL_CODE_COUNTS_SQL,
         "staging_fact_reconciliation": STAGING_FACT_RECONCILIATION_SQL,
+        "stream_hourly_pickups": STREAM_HOURLY_PICKUPS_SQL,
     }
 
 
@@ -613,3 +614,115 @@ def keyless_by_query() -> dict[str, str]:
         "late_trips": LATE_TRIPS_ROWS_SQL,
         "fare_reconciliation": FARE_RECONCILIATION_ROWS_SQL,
     }
+
+
+_KEY_PARTITION = ("taxi_type, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "
+                  "pickup_location_id, dropoff_location_id")
+
+ENRICH_TRIPS_ROWS_SQL = f"""{FACT_CTE},
+v AS ({DIM_VENDOR_SQL}), p AS ({DIM_PAYMENT_SQL}), r AS ({DIM_RATE_CODE_SQL}), s AS ({DIM_STORE_FWD_FLAG_SQL})
+SELECT f.taxi_type, f.vendor_id, f.pickup_datetime, f.total_amount, v.vendor_name, p.payment_desc, r.rateid_desc,
+       f.store_and_fwd_flag, s.payment_desc AS store_and_fwd_desc,
+       zp.Borough AS pickup_borough, zp.Zone AS pickup_zone, zp.service_zone AS pickup_service_zone,
+       zd.Borough AS dropoff_borough, zd.Zone AS dropoff_zone, zd.service_zone AS dropoff_service_zone
+FROM fact f
+LEFT JOIN v ON v.VendorID = f.vendor_id
+LEFT JOIN p ON p.payment_type = f.payment_type
+LEFT JOIN r ON r.ratecodeid = f.ratecodeid
+LEFT JOIN s ON s.payment_type = f.store_and_fwd_flag
+LEFT JOIN zones zp ON zp.LocationID = f.pickup_location_id
+LEFT JOIN zones zd ON zd.LocationID = f.dropoff_location_id"""
+
+ADD_TRIP_KEY_ROWS_SQL = """
+SELECT 'green' AS taxi_type, lpep_pickup_datetime AS pickup_datetime, TRY_CAST(PULocationID AS INTEGER) AS PULocationID
+FROM green_trips
+UNION ALL
+SELECT 'yellow', tpep_pickup_datetime, TRY_CAST(PULocationID AS INTEGER) FROM yellow_trips"""
+
+PROJECT_GREEN_FACT_ROWS_SQL = f"""{FACT_CTE}
+SELECT {_FACT_COLS} FROM fact_rows WHERE taxi_type = 'Green'"""
+
+PROJECT_YELLOW_FACT_ROWS_SQL = f"""{FACT_CTE}
+SELECT {_FACT_COLS} FROM fact_rows WHERE taxi_type = 'Yellow'"""
+
+FACT_WITH_MONTH_ROWS_SQL = f"""{FACT_CTE}
+SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month FROM fact"""
+
+GREEN_2022_TWICE_ROWS_SQL = f"""{FACT_CTE}
+SELECT * EXCLUDE (airport_fee) FROM staged_green WHERE src_year = 2022
+UNION ALL
+SELECT * EXCLUDE (airport_fee) FROM staged_green WHERE src_year = 2022"""
+
+GREEN_2022_PICKUPS_2022_ROWS_SQL = f"""{FACT_CTE}
+SELECT * EXCLUDE (airport_fee) FROM staged_green WHERE src_year = 2022 AND year(pickup_datetime) = 2022"""
+
+STAGED_BOTH_ROWS_SQL = f"""{FACT_CTE}
+SELECT VendorID, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, RatecodeID,
+       store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, src_year, src_month,
+       taxi_type, ehail_fee, trip_type
+FROM staged"""
+
+RESENT_TRIP_CHANGES_ROWS_SQL = f"""{FACT_CTE},
+k AS (
+  SELECT *, src_year * 12 + src_month AS ym,
+         count(DISTINCT src_year * 12 + src_month) OVER w AS months,
+         min(src_year * 12 + src_month) OVER w AS first_ym, max(src_year * 12 + src_month) OVER w AS last_ym
+  FROM staged
+  WINDOW w AS (PARTITION BY taxi_type, VendorID, pickup_datetime, dropoff_datetime, passenger_count,
+                            trip_distance, PULocationID, DOLocationID)
+),
+money AS (
+  SELECT taxi_type, VendorID, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, PULocationID,
+         DOLocationID, count(*) AS variants
+  FROM (SELECT DISTINCT taxi_type, VendorID, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+               PULocationID, DOLocationID, total_amount, fare_amount FROM staged)
+  GROUP BY ALL
+)
+SELECT k.taxi_type,
+       make_date(CAST((first_ym - 1) // 12 AS BIGINT), CAST((first_ym - 1) % 12 + 1 AS BIGINT), 1) AS first_month,
+       make_date(CAST((last_ym - 1) // 12 AS BIGINT), CAST((last_ym - 1) % 12 + 1 AS BIGINT), 1) AS last_month,
+       max(total_amount) FILTER (WHERE ym = first_ym) AS first_total,
+       max(total_amount) FILTER (WHERE ym = last_ym) AS last_total
+FROM k JOIN money m ON m.taxi_type = k.taxi_type
+  AND m.VendorID IS NOT DISTINCT FROM k.VendorID AND m.pickup_datetime IS NOT DISTINCT FROM k.pickup_datetime
+  AND m.dropoff_datetime IS NOT DISTINCT FROM k.dropoff_datetime
+  AND m.passenger_count IS NOT DISTINCT FROM k.passenger_count
+  AND m.trip_distance IS NOT DISTINCT FROM k.trip_distance
+  AND m.PULocationID IS NOT DISTINCT FROM k.PULocationID AND m.DOLocationID IS NOT DISTINCT FROM k.DOLocationID
+WHERE k.months >= 2 AND m.variants >= 2
+GROUP BY k.taxi_type, k.VendorID, k.pickup_datetime, k.dropoff_datetime, k.passenger_count, k.trip_distance,
+         k.PULocationID, k.DOLocationID, first_ym, last_ym"""
+
+DUPLICATE_TRIP_KEYS_ROWS_SQL = f"""{FACT_CTE},
+per_key AS (
+  SELECT count(*) AS rows, count(DISTINCT row({_FACT_COLS})) AS variants
+  FROM fact
+  GROUP BY {_KEY_PARTITION}
+)
+SELECT rows, variants = 1 AS identical FROM per_key WHERE rows > 1"""
+
+STREAM_HOURLY_PICKUPS_SQL = f"""{FACT_CTE}
+SELECT CAST(date_trunc('hour', s.pickup_datetime) AS TIMESTAMP) AS window_start, z.Borough AS pickup_borough,
+       count(*) AS trips, sum(s.total_amount) AS revenue
+FROM staged s LEFT JOIN zones z ON z.LocationID = s.PULocationID
+WHERE s.pickup_datetime IS NOT NULL
+GROUP BY ALL"""
+
+
+def keyless_extra() -> dict[str, str]:
+    """More key-carrying results, stated without the key."""
+    return {
+        "enrich_trips": ENRICH_TRIPS_ROWS_SQL,
+        "add_trip_key": ADD_TRIP_KEY_ROWS_SQL,
+        "project_green_fact": PROJECT_GREEN_FACT_ROWS_SQL,
+        "project_yellow_fact": PROJECT_YELLOW_FACT_ROWS_SQL,
+        "read_table_absent_as_empty": FACT_CTE + " SELECT * FROM fact",
+        "fact_partitioned_by_pickup_month": FACT_WITH_MONTH_ROWS_SQL,
+        "append_partitioned_by_vendor": GREEN_2022_TWICE_ROWS_SQL,
+        "materialize_table": GREEN_2022_PICKUPS_2022_ROWS_SQL,
+        "resent_trip_changes": RESENT_TRIP_CHANGES_ROWS_SQL,
+        "duplicate_trip_keys": DUPLICATE_TRIP_KEYS_ROWS_SQL,
+        "stream_raw_to_staging": STAGED_BOTH_ROWS_SQL,
+        "stream_fact_load": FIRST_VERSION_ROWS_SQL,
+    }

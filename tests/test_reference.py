@@ -8,6 +8,7 @@ from compare import assert_same, duck
 from farebox.jobs import core, pipeline, reports
 from farebox.jobs import reference_sql as ref
 from farebox.jobs.common import staged_both
+from farebox.operators.enrich import enrich_trips as enrich
 
 JOBS = {
     "conform_green": core.conform_green, "conform_yellow": core.conform_yellow,
@@ -35,7 +36,7 @@ def staged(loaded):
     return staged_both(loaded[1])
 
 
-@pytest.mark.parametrize("name", sorted(ref.by_query()))
+@pytest.mark.parametrize("name", sorted(n for n in ref.by_query() if not n.startswith("stream_")))
 def test_job_matches_reference(name, spark, sf_dir, con, loaded, staged):
     sql = ref.by_query()[name]
     fn = JOBS.get(name) or getattr(reports, name)
@@ -76,3 +77,27 @@ def test_keyed_job_matches_reference_without_key(name, spark, sf_dir, con, loade
     else:
         df = getattr(reports, name).over_staged(staged)
     assert_same(df.drop("code_trip"), con, sql)
+
+
+EXTRA_JOBS = {
+    "add_trip_key": core.add_trip_key, "project_green_fact": core.project_green_fact,
+    "project_yellow_fact": core.project_yellow_fact,
+    "read_table_absent_as_empty": pipeline.read_table_absent_as_empty,
+    "fact_partitioned_by_pickup_month": pipeline.fact_partitioned_by_pickup_month,
+    "append_partitioned_by_vendor": pipeline.append_partitioned_by_vendor,
+    "materialize_table": pipeline.materialize_table,
+}
+
+
+@pytest.mark.parametrize("name", sorted(n for n in ref.keyless_extra() if not n.startswith("stream_")))
+def test_more_keyed_jobs_match_reference_without_key(name, spark, sf_dir, con, loaded, staged):
+    sql = ref.keyless_extra()[name]
+    if name in EXTRA_JOBS:
+        df = EXTRA_JOBS[name](spark, sf_dir)
+    elif name == "resent_trip_changes":
+        df = reports.resent_trip_changes.over_staged(staged)
+    elif name == "enrich_trips":
+        df = enrich(loaded[0], loaded[1].zones)
+    else:
+        df = reports.duplicate_trip_keys.over_fact(loaded[0], loaded[1])
+    assert_same(df.drop("code_trip"), con, sql)
