@@ -11,8 +11,15 @@ BROADCAST_KEY_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and column widths; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The optimizer's size estimate of ``df`` (from file sizes and column widths; no job runs).
+
+    Where the estimate cannot be read, the frame is taken to be large, which selects
+    the shuffled plan: always correct, never an unbounded broadcast.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no plan statistics on this session type
+        return 1 << 62
 
 
 def new_trips(batch: DataFrame, existing: DataFrame, key: str = "code_trip",
