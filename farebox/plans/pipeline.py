@@ -65,8 +65,8 @@ class RunResult:
 
 def run_service_year(spark: SparkSession, wh: Warehouse, src: Sources, service: str,
                      year: int) -> RunResult:
-    """One run: validate the service, truncate its staging, stage the year, rebuild the
-    dimensions, then append the delta of both current staging tables to the fact.
+    """One run: validate the service, truncate its staging, stage the year and rebuild the
+    dimensions (concurrently), then append the delta of both current staging tables to the fact.
 
     An unknown service raises ``ValueError`` before anything is written. The run's
     per-month report is appended to the ``load_reports`` table.
@@ -74,8 +74,11 @@ def run_service_year(spark: SparkSession, wh: Warehouse, src: Sources, service:
     spec = service_spec(service)
     table = wh.staging(spec.name)
     truncate_staging(spark, table, spec)
-    staged = stage_service(src.feed(spec), src.manifest, spec, [year], table)
-    build_dimensions(spark, wh, src.zones)
+    done = run_all({
+        "stage": lambda: stage_service(src.feed(spec), src.manifest, spec, [year], table),
+        "dimensions": lambda: build_dimensions(spark, wh, src.zones),
+    })
+    staged = done["stage"]
     everything = ((1900, 1), (9999, 12))
     res = load_fact(spark, wh, f"run-{spec.name}-{year}-{uuid.uuid4().hex[:8]}", *everything)
     tables.append_table(staged.report, wh.table("load_reports"))
