@@ -464,56 +464,6 @@ SELECT 'yellow', src_year, src_month, VendorID, PULocationID, DOLocationID, trip
        fare_amount, total_amount, store_and_fwd_flag FROM yellow_trips"""
 
 
-def by_query() -> dict[str, str]:
-    """Reference SQL keyed by the job it checks."""
-    return {
-        "conform_green": CONFORM_GREEN_SQL,
-        "conform_yellow": CONFORM_YELLOW_SQL,
-        "tag_service": TAG_SERVICE_SQL,
-        "rename_timestamps": RENAME_TIMESTAMPS_SQL,
-        "scan_month": SCAN_MONTH_SQL,
-        "scan_year_with_failures": SCAN_YEAR_WITH_FAILURES_SQL,
-        "load_report": LOAD_REPORT_SQL,
-        "landing_audit": LANDING_AUDIT_SQL,
-        "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
-        "batch_row_counts": BATCH_ROW_COUNTS_SQL,
-        "batch_preview": BATCH_PREVIEW_SQL,
-        "read_zone_seed": ZONES_SQL,
-        "dim_location": ZONES_SQL,
-        "dim_vendor": DIM_VENDOR_SQL,
-        "dim_payment": DIM_PAYMENT_SQL,
-        "dim_rate_code": DIM_RATE_CODE_SQL,
-        "dim_store_fwd_flag": DIM_STORE_FWD_FLAG_SQL,
-        "build_dimensions": BUILD_DIMENSIONS_SQL,
-        "truncate_staging": TRUNCATE_STAGING_SQL,
-        "land_raw_months": LAND_RAW_MONTHS_SQL,
-        "performance_summary": PERFORMANCE_SUMMARY_SQL,
-        "top_zone_pairs": TOP_ZONE_PAIRS_SQL,
-        "top_pickup_zones_monthly": TOP_PICKUP_ZONES_MONTHLY_SQL,
-        "hourly_demand_by_borough": HOURLY_DEMAND_BY_BOROUGH_SQL,
-        "weekday_hour_profile": WEEKDAY_HOUR_PROFILE_SQL,
-        "payment_mix_monthly": PAYMENT_MIX_MONTHLY_SQL,
-        "tip_rate_by_borough": TIP_RATE_BY_BOROUGH_SQL,
-        "duration_stats_by_borough": DURATION_STATS_BY_BOROUGH_SQL,
-        "airport_trips_monthly": AIRPORT_TRIPS_MONTHLY_SQL,
-        "vendor_share_monthly": VENDOR_SHARE_MONTHLY_SQL,
-        "revenue_rollup": REVENUE_ROLLUP_SQL,
-        "monthly_revenue_trend": MONTHLY_REVENUE_TREND_SQL,
-        "fare_per_mile_by_rate_code": FARE_PER_MILE_BY_RATE_CODE_SQL,
-        "zone_daily_counts": ZONE_DAILY_COUNTS_SQL,
-        "passenger_distribution": PASSENGER_DISTRIBUTION_SQL,
-        "surcharges_monthly": SURCHARGES_MONTHLY_SQL,
-        "store_fwd_share_by_vendor": STORE_FWD_SHARE_BY_VENDOR_SQL,
-        "service_zone_summary": SERVICE_ZONE_SUMMARY_SQL,
-        "zone_name_revenue": ZONE_NAME_REVENUE_SQL,
-        "trip_quality_report": TRIP_QUALITY_REPORT_SQL,
-        "unmatched_codes": UNMATCHED_CODES_SQL,
-        "null_code_counts": NULL_CODE_COUNTS_SQL,
-        "staging_fact_reconciliation": STAGING_FACT_RECONCILIATION_SQL,
-        "stream_hourly_pickups": STREAM_HOURLY_PICKUPS_SQL,
-    }
-
-
 # Results that carry code_trip, stated without it (tests drop the key before comparing).
 _FACT_COLS = ("taxi_type, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "
               "ratecodeid, store_and_fwd_flag, pickup_location_id, dropoff_location_id, payment_type, "
@@ -726,3 +676,67 @@ def keyless_extra() -> dict[str, str]:
         "stream_raw_to_staging": STAGED_BOTH_ROWS_SQL,
         "stream_fact_load": FIRST_VERSION_ROWS_SQL,
     }
+
+
+BOROUGH_PAIR_SPEED_SQL = f"""{FACT_CTE},
+t AS (
+  SELECT f.taxi_type, zp.Borough AS pickup_borough, zd.Borough AS dropoff_borough, f.trip_distance,
+         {_MINUTES.replace('dropoff_datetime', 'f.dropoff_datetime').replace('pickup_datetime', 'f.pickup_datetime')} AS minutes
+  FROM fact f
+  LEFT JOIN zones zp ON zp.LocationID = f.pickup_location_id
+  LEFT JOIN zones zd ON zd.LocationID = f.dropoff_location_id
+)
+SELECT taxi_type, pickup_borough, dropoff_borough, count(*) AS trips, sum(trip_distance) / sum(minutes / 60.0) AS avg_mph
+FROM t WHERE minutes > 0 AND minutes <= 1440 AND trip_distance > 0 AND trip_distance <= 100
+GROUP BY ALL"""
+
+
+def by_query() -> dict[str, str]:
+    """Reference SQL keyed by the job it checks."""
+    return {
+        "conform_green": CONFORM_GREEN_SQL,
+        "conform_yellow": CONFORM_YELLOW_SQL,
+        "tag_service": TAG_SERVICE_SQL,
+        "rename_timestamps": RENAME_TIMESTAMPS_SQL,
+        "scan_month": SCAN_MONTH_SQL,
+        "scan_year_with_failures": SCAN_YEAR_WITH_FAILURES_SQL,
+        "load_report": LOAD_REPORT_SQL,
+        "landing_audit": LANDING_AUDIT_SQL,
+        "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+        "batch_row_counts": BATCH_ROW_COUNTS_SQL,
+        "batch_preview": BATCH_PREVIEW_SQL,
+        "read_zone_seed": ZONES_SQL,
+        "dim_location": ZONES_SQL,
+        "dim_vendor": DIM_VENDOR_SQL,
+        "dim_payment": DIM_PAYMENT_SQL,
+        "dim_rate_code": DIM_RATE_CODE_SQL,
+        "dim_store_fwd_flag": DIM_STORE_FWD_FLAG_SQL,
+        "build_dimensions": BUILD_DIMENSIONS_SQL,
+        "truncate_staging": TRUNCATE_STAGING_SQL,
+        "land_raw_months": LAND_RAW_MONTHS_SQL,
+        "performance_summary": PERFORMANCE_SUMMARY_SQL,
+        "top_zone_pairs": TOP_ZONE_PAIRS_SQL,
+        "top_pickup_zones_monthly": TOP_PICKUP_ZONES_MONTHLY_SQL,
+        "hourly_demand_by_borough": HOURLY_DEMAND_BY_BOROUGH_SQL,
+        "weekday_hour_profile": WEEKDAY_HOUR_PROFILE_SQL,
+        "payment_mix_monthly": PAYMENT_MIX_MONTHLY_SQL,
+        "tip_rate_by_borough": TIP_RATE_BY_BOROUGH_SQL,
+        "duration_stats_by_borough": DURATION_STATS_BY_BOROUGH_SQL,
+        "airport_trips_monthly": AIRPORT_TRIPS_MONTHLY_SQL,
+        "vendor_share_monthly": VENDOR_SHARE_MONTHLY_SQL,
+        "revenue_rollup": REVENUE_ROLLUP_SQL,
+        "monthly_revenue_trend": MONTHLY_REVENUE_TREND_SQL,
+        "fare_per_mile_by_rate_code": FARE_PER_MILE_BY_RATE_CODE_SQL,
+        "zone_daily_counts": ZONE_DAILY_COUNTS_SQL,
+        "passenger_distribution": PASSENGER_DISTRIBUTION_SQL,
+        "surcharges_monthly": SURCHARGES_MONTHLY_SQL,
+        "store_fwd_share_by_vendor": STORE_FWD_SHARE_BY_VENDOR_SQL,
+        "service_zone_summary": SERVICE_ZONE_SUMMARY_SQL,
+        "zone_name_revenue": ZONE_NAME_REVENUE_SQL,
+        "trip_quality_report": TRIP_QUALITY_REPORT_SQL,
+        "unmatched_codes": UNMATCHED_CODES_SQL,
+        "null_code_counts": NULL_CODE_COUNTS_SQL,
+        "staging_fact_reconciliation": STAGING_FACT_RECONCILIATION_SQL,
+        "stream_hourly_pickups": STREAM_HOURLY_PICKUPS_SQL,
+        "borough_pair_speed": BOROUGH_PAIR_SPEED_SQL,
+    }

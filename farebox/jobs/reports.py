@@ -156,3 +156,6 @@ def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     status = mf.status_rows(mf.month_status(src.manifest, ["green", "yellow"], [2022, 2023]))
     y, m = max((y, m) for _, y, m, st, _ in status if st == "loaded")
     return demand_forecast(fact, dt.date(y, m, 1))
+
+
+borough_pair_speed = _fact_report(rp.borough_pair_speed, True)

@@ -459,3 +459,17 @@ def heavy_zone_pairs(fact: DataFrame, share: float = 0.01) -> DataFrame:
     out = pairs.join(F.broadcast(totals), "taxi_type", "inner")
     return (out.where(F.col("approx_trips") >= F.lit(share) * F.col("__total"))
                .select("taxi_type", "pickup_location_id", "dropoff_location_id", "approx_trips"))
+
+
+def borough_pair_speed(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Average trip speed (mph) per service, pickup borough and dropoff borough.
+
+    Only plausible trips count: positive duration up to a day and distance in (0, 100]
+    miles. Speed is total distance over total hours, so long trips weigh more.
+    """
+    minutes = duration_minutes()
+    ok = fact.where((minutes > 0) & (minutes <= 24 * 60) & (F.col("trip_distance") > 0)
+                    & (F.col("trip_distance") <= 100))
+    df = with_zone(with_zone(ok.withColumn("__hours", minutes / 60.0), zones, "pickup"), zones, "dropoff")
+    return (df.groupBy("taxi_type", "pickup_borough", "dropoff_borough")
+              .agg(_trips(), (F.sum("trip_distance") / F.sum("__hours")).alias("avg_mph")))
