@@ -104,3 +104,30 @@ def test_fare_model_halves_the_mean_baseline_error(spark, sf_dir):
     mae, base = out.agg(F.avg(F.abs(F.col("fare_amount") - F.col("predicted_fare"))),
                         F.avg(F.abs(F.col("fare_amount") - F.lit(mean)))).first()
     assert mae <= base / 2
+
+
+def test_approximate_reports_stay_within_their_bounds(spark, loaded):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from farebox.jobs.common import staged_both
+    fact, src, _ = loaded
+    staged = staged_both(src)
+    approx = rp.approx_distinct_trips(staged)
+    exact = staged.groupBy("taxi_type", "src_year", "src_month").agg(F.countDistinct("code_trip").alias("exact"))
+    worst = (approx.join(exact, ["taxi_type", "src_year", "src_month"])
+                   .agg(F.max(F.abs(F.col("approx_trips") - F.col("exact")) / F.col("exact"))).first()[0])
+    assert worst <= 0.05
+    q = rp.approx_fare_quantiles(fact, src.zones)
+    vals = (rp.with_zone(fact.where(F.col("total_amount").isNotNull()), src.zones, "pickup")
+              .select("taxi_type", "pickup_borough", "total_amount"))
+    w = Window.partitionBy("taxi_type", "pickup_borough")
+    ranked = vals.withColumn("n", F.count(F.lit(1)).over(w))
+    for col, target in (("p50", 0.5), ("p90", 0.9)):
+        share = (ranked.join(q.select("taxi_type", "pickup_borough", col), ["taxi_type", "pickup_borough"], "left")
+                       .groupBy("taxi_type", "pickup_borough", col)
+                       .agg((F.count(F.when(F.col("total_amount") <= F.col(col), 1)) / F.first("n")).alias("at_or_below"),
+                            (F.count(F.when(F.col("total_amount") < F.col(col), 1)) / F.first("n")).alias("below"),
+                            F.first("n").alias("n")))
+        for r in share.where("n >= 200").collect():
+            assert r["below"] - 0.01 <= target <= r["at_or_below"] + 0.01
