@@ -101,3 +101,31 @@ def test_more_keyed_jobs_match_reference_without_key(name, spark, sf_dir, con, l
     else:
         df = reports.duplicate_trip_keys.over_fact(loaded[0], loaded[1])
     assert_same(df.drop("code_trip"), con, sql)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    """The small tables with NULLs, repeated rows and repeated keys, beside the scale folders."""
+    import os
+    return os.path.join(data_root, "odd")
+
+
+ODD_FACT_REPORTS = ["performance_summary", "duration_stats_by_borough", "unmatched_codes", "null_code_counts",
+                    "top_zone_pairs", "store_fwd_share_by_vendor", "revenue_rollup"]
+
+
+def test_reports_match_reference_on_odd_tables(spark, odd_dir):
+    import os
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd tables next to the scale folders")
+    from farebox.jobs.common import loaded_fact
+    fact, src, _ = loaded_fact(spark, odd_dir)
+    con = duck(odd_dir)
+    from farebox.plans import reports as plans_reports
+    for name in ODD_FACT_REPORTS:
+        job = getattr(reports, name)
+        df = job.over_fact(fact, src) if hasattr(job, "over_fact") else \
+            getattr(plans_reports, name)(fact, src.zones)
+        assert_same(df, con, ref.by_query()[name])
+    assert_same(fact.drop("code_trip"), con, ref.FACT_CTE + " SELECT * FROM fact")
+    assert_same(reports.trip_quality_report.over_staged(staged_both(src)), con, ref.TRIP_QUALITY_REPORT_SQL)
