@@ -131,3 +131,24 @@ def test_approximate_reports_stay_within_their_bounds(spark, loaded):
                             F.first("n").alias("n")))
         for r in share.where("n >= 200").collect():
             assert r["below"] - 0.01 <= target <= r["at_or_below"] + 0.01
+
+
+def test_hot_key_holding_a_third_of_rows_stays_whole(spark):
+    from pyspark.sql import functions as F
+
+    from farebox.operators.delta import new_trips
+    # made-up rows: key 7 holds 1,000 of 3,000 rows, spread over three source months
+    df = (spark.range(3000)
+               .select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 100).alias("code_trip"),
+                       F.lit("Yellow").alias("taxi_type"),
+                       (F.col("id") % 5).cast("double").alias("fare_amount"),
+                       F.lit(2022).alias("src_year"),
+                       ((F.col("id") / 3).cast("int") % 3 + 1).cast("int").alias("src_month")))
+    rows = df.select("code_trip", "taxi_type", "fare_amount")
+    dup = {r["code_trip"]: r["rows"] for r in rp.duplicate_trip_keys(rows).collect()}
+    assert dup == {7: 1000}
+    kept = new_trips(rows, rows.where("code_trip = 7").limit(1))
+    assert kept.count() == 2000 and kept.where("code_trip = 7").count() == 0
+    latest = merge_latest(df.where("src_month < 3"), df.where("src_month = 3"))
+    assert latest.count() == 3000 - df.where("code_trip = 7 AND src_month < 3").count()
+    assert latest.where("code_trip = 7").agg(F.min("src_month")).first()[0] == 3
