@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import hilbert, packing, personal, quality, secrets, sentence_pieces, simhash, syncmers
+from farebox.llm import hilbert, language, packing, passages, personal, quality, secrets, sentence_pieces, simhash, syncmers
 from farebox.llm.common import read_documents
 
 SHARDS = 16
@@ -70,3 +70,19 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document, and how near it is to an edited copy and to another text."""
     return syncmers.compare_with_edits(read_documents(spark, data_dir))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a network that never saw a fifth of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    network = language.fit_network(docs.where(~held_out))
+    found = language.language_of(F.col("text"), network)
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that repeat in the corpus."""
+    cut = passages.without_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
