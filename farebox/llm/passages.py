@@ -174,11 +174,15 @@ def repeated_parts(texts: DataFrame, length: int = LENGTH, crowded: int = CROWDE
     bodies = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(one).alias("one")).select("anchor", "content", "copies", "one.*")
     wanted = bodies.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "content", "copies", "start", "strings")).alias("wanted"))
     cut = F.substring("data", (F.col("start") + 1).cast("int"), (F.col("strings") + length - 1).cast("int"))
-    bodies = checkpointed(texts.join(wanted, "text_key").select("data", F.inline("wanted"))
-                          .select("anchor", "content", "copies", cut.alias("data")).dropDuplicates(["anchor", "content"]))
     crowds = bodies.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor")
-    repeats = (_repeats(bodies.join(crowds, "anchor", "left_anti"), length)
-               .union(_counted_repeats(bodies.join(crowds, "anchor", "left_semi"), length)))
+    bodies = (texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("data", F.inline("wanted"))
+              .select("anchor", "content", "copies", cut.alias("data")))
+    if crowds.isEmpty():
+        repeats = _repeats(bodies, length)
+    else:
+        bodies, crowds = checkpointed(bodies), checkpointed(crowds)
+        repeats = (_repeats(bodies.join(crowds, "anchor", "left_anti"), length)
+                   .union(_counted_repeats(bodies.join(crowds, "anchor", "left_semi"), length)))
     part = F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
     return found.join(repeats, ["anchor", "content"]).groupBy("text_key").agg(F.collect_set(part).alias("parts"))
 
