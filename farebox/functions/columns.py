@@ -23,7 +23,9 @@ def conform_cast(col: Column, source: T.DataType, target: T.DataType,
     trip key does not depend on the session time zone.
     """
     if isinstance(target, T.TimestampNTZType) and isinstance(source, T.TimestampType):
-        return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), col.cast(T.TimestampNTZType()))
+        # Counted from the epoch: the session's wall clock shows one hour twice when clocks go back.
+        micros = F.unix_micros(col)
+        return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()))
     if source == target:
         return col
     return col.try_cast(target)

@@ -25,7 +25,7 @@ def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, src, wh = _fact(spark, data_dir)
     summary = rp.performance_summary(fact, src.zones)
     table = wh.table("performance_summary")
-    tables.replace_table(summary.coalesce(1), table)
+    tables.replace_table(summary, table)
     return tables.read_table(spark, table, summary.schema)
 
 

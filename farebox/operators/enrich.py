@@ -30,14 +30,16 @@ def zone_lookup(zones: DataFrame, role: str, fields=("Borough", "Zone", "service
 
 
 def with_zone(fact: DataFrame, zones: DataFrame, role: str = "pickup",
-              fields=("Borough",), checked: bool = False) -> DataFrame:
+              fields=("Borough",), small: bool | None = None) -> DataFrame:
     """Add ``{role}_borough`` / ``{role}_zone`` / ``{role}_service_zone`` to each fact row.
 
-    ``checked`` says the caller already bounded ``zones``; otherwise its size is
-    checked here before it is broadcast.
+    ``small`` says whether ``zones`` may be broadcast; if it isn't given, its rows are counted.
     """
     lk = zone_lookup(zones, role, fields)
-    lk = F.broadcast(lk) if checked else bounded_broadcast(lk, ZONE_BROADCAST_ROWS)
+    if small is None:
+        lk = bounded_broadcast(lk, ZONE_BROADCAST_ROWS)
+    elif small:
+        lk = F.broadcast(lk)
     out = fact.join(lk, F.col(f"{role}_location_id") == F.col(f"__{role}_loc"), "left")
     return out.drop(f"__{role}_loc")
 
@@ -68,9 +70,9 @@ ENRICHED_COLUMNS = [
 
 def enrich_trips(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Label each fact trip with vendor, payment, rate code, flag and both zones."""
-    zones = bounded_broadcast(zones, ZONE_BROADCAST_ROWS)
+    small = zones.limit(ZONE_BROADCAST_ROWS + 1).count() <= ZONE_BROADCAST_ROWS
     fields = ("Borough", "Zone", "service_zone")
     out = with_codes(fact)
-    out = with_zone(out, zones, "pickup", fields, checked=True)
-    out = with_zone(out, zones, "dropoff", fields, checked=True)
+    out = with_zone(out, zones, "pickup", fields, small)
+    out = with_zone(out, zones, "dropoff", fields, small)
     return out.select(*ENRICHED_COLUMNS)

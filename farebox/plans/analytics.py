@@ -26,7 +26,7 @@ def zone_flow_rank(fact: DataFrame, zones: DataFrame, damping: float = 0.85, tol
     edges = (fact.select(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
                  .join(nodes.withColumnRenamed("id", "src"), "src", "left_semi")
                  .join(nodes.withColumnRenamed("id", "dst"), "dst", "left_semi")
-                 .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")))
+                 .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))).checkpoint()
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     probs = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))).checkpoint()
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")).checkpoint()
@@ -47,6 +47,8 @@ def zone_flow_rank(fact: DataFrame, zones: DataFrame, damping: float = 0.85, tol
         rank = new.drop("old")
         if change <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {change} after {max_iter} rounds")
     return rank.select(F.col("id").alias("location_id"), "rank")
 
 

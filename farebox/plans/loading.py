@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import month_start
@@ -48,6 +48,11 @@ def staged_range(spark: SparkSession, wh: Warehouse, start, end) -> tuple[DataFr
     return g, y
 
 
+def _month_of(folder: str) -> tuple[int, ...]:
+    """Year and month of a folder such as ``src_year=2022/src_month=10``."""
+    return tuple(int(part.split("=")[1]) for part in folder.split("/"))
+
+
 @dataclass
 class LoadResult:
     load_id: str
@@ -78,42 +83,40 @@ def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
     existing = wh.read_fact(spark)
 
     if mode == "replace":
-        delta = production_delta(green, yellow, existing)
-        obs = Observation(f"load_{load_id}")
-        delta = delta.observe(obs, F.count(F.lit(1)).alias("rows"))
+        # The delta is stored first: a repeated call must not compare the batch with its own result.
+        pending = f"{load_dir}/delta"
+        if not tables.table_exists(spark, pending):
+            tables.replace_table(production_delta(green, yellow, existing), pending)
+        delta = tables.read_table(spark, pending, FACT_SCHEMA)
         tables.replace_table(with_pickup_month(delta), wh.fact, partition_by=FACT_PARTITIONS)
         fs.touch(spark, f"{load_dir}/_DONE")
-        return LoadResult(load_id, appended=tables.observed(obs))
+        return LoadResult(load_id, appended=delta.count())
     if mode != "append":
         raise ValueError("mode must be 'append' or 'replace'")
 
     if not by_month:
-        delta = production_delta(green, yellow, existing)
-        obs = Observation(f"load_{load_id}")
-        delta = delta.observe(obs, F.count(F.lit(1)).alias("rows"))
-        tables.append_table(with_pickup_month(delta), wh.fact, partition_by=FACT_PARTITIONS)
+        delta = with_pickup_month(production_delta(green, yellow, existing))
+        appended = tables.append_once(delta, wh.fact, f"{load_dir}/rows-{load_id}", FACT_PARTITIONS)
         fs.touch(spark, f"{load_dir}/_DONE")
-        return LoadResult(load_id, appended=tables.observed(obs))
+        return LoadResult(load_id, appended=appended)
 
     pending = f"{load_dir}/delta"
     if not tables.table_exists(spark, pending):
         delta = production_delta(green, yellow, existing, keep=SOURCE)
         tables.replace_table(delta, pending, partition_by=SOURCE)
     snap = tables.current_snapshot(spark, pending)
-    units = sorted(fs.leaf_dirs(spark, snap))
+    units = sorted(fs.leaf_dirs(spark, snap), key=_month_of)
     result = LoadResult(load_id, finished=False)
     for unit in units:
-        marker = f"{load_dir}/units/{unit.replace('/', '_').replace('=', '-')}.done"
+        name = "{}-{:02d}".format(*_month_of(unit))
+        marker = f"{load_dir}/units/{name}.done"
         if fs.exists(spark, marker):
             continue
         if max_units is not None and len(result.units_done) >= max_units:
             return result
         rows = spark.read.schema(FACT_SCHEMA).parquet(f"{snap}/{unit}").select(*FACT_COLUMNS)
-        obs = Observation(f"load_{load_id}_{len(result.units_done)}")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-        tables.append_table(with_pickup_month(rows), wh.fact, partition_by=FACT_PARTITIONS)
+        result.appended += tables.append_once(with_pickup_month(rows), wh.fact, f"{load_dir}/rows-{load_id}-{name}", FACT_PARTITIONS)
         fs.touch(spark, marker)
-        result.appended += tables.observed(obs)
         result.units_done.append(unit)
     fs.touch(spark, f"{load_dir}/_DONE")
     result.finished = True

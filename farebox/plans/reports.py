@@ -264,11 +264,11 @@ def unmatched_codes(fact: DataFrame, zones: DataFrame) -> DataFrame:
     zone_ids = dims.bounded_broadcast(zones.select(F.col("LocationID").cast("bigint").alias("k")),
                                       dims.ZONE_BROADCAST_ROWS)
     known = {
-        "vendor": ("vendor_id", dims.dim_vendor(spark).select(F.col("VendorID").alias("k"))),
-        "payment": ("payment_type", dims.dim_payment(spark).select(F.col("payment_type").alias("k"))),
-        "rate_code": ("ratecodeid", dims.dim_rate_code(spark).select(F.col("ratecodeid").alias("k"))),
+        "vendor": ("vendor_id", F.broadcast(dims.dim_vendor(spark).select(F.col("VendorID").alias("k")))),
+        "payment": ("payment_type", F.broadcast(dims.dim_payment(spark).select(F.col("payment_type").alias("k")))),
+        "rate_code": ("ratecodeid", F.broadcast(dims.dim_rate_code(spark).select(F.col("ratecodeid").alias("k")))),
         "store_fwd_flag": ("store_and_fwd_flag",
-                           dims.dim_store_fwd_flag(spark).select(F.col("payment_type").alias("k"))),
+                           F.broadcast(dims.dim_store_fwd_flag(spark).select(F.col("payment_type").alias("k")))),
         "pickup_location": ("pickup_location_id", zone_ids),
         "dropoff_location": ("dropoff_location_id", zone_ids),
     }
@@ -276,7 +276,7 @@ def unmatched_codes(fact: DataFrame, zones: DataFrame) -> DataFrame:
     for name, (col, dim) in known.items():
         counts = (fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("k"))
                       .agg(F.count(F.lit(1)).alias("trips")))
-        miss = counts.join(F.broadcast(dim), "k", "left_anti")
+        miss = counts.join(dim, "k", "left_anti")
         parts.append(miss.select(F.lit(name).alias("dimension"), F.col("k").cast("string").alias("code"), "trips"))
     out = parts[0]
     for p in parts[1:]:

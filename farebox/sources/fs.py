@@ -35,6 +35,25 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def move_data_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files under ``source`` to the same subfolders of ``target``.
+
+    ``prefix`` makes their names there unique. Files already moved are no longer under
+    ``source``, so a call that was interrupted can be repeated.
+    """
+    fs, root = _fs_and_path(spark, source)
+    base = str(fs.makeQualified(root).toString()).rstrip("/")
+    for folder in leaf_dirs(spark, source):
+        _, into = _fs_and_path(spark, f"{target}/{folder}")
+        fs.mkdirs(into)
+        for name in list_names(spark, f"{base}/{folder}"):
+            if name.startswith(("_", ".")):
+                continue
+            _, old = _fs_and_path(spark, f"{base}/{folder}/{name}")
+            if fs.getFileStatus(old).isFile() and not fs.rename(old, _fs_and_path(spark, f"{target}/{folder}/{prefix}-{name}")[1]):
+                raise OSError(f"cannot move {old} to {target}/{folder}")
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of Parquet/CSV data files under ``path``, recursively (hidden files skipped)."""
     fs, p = _fs_and_path(spark, path)

@@ -11,7 +11,7 @@ from farebox.operators.conform import project_fact
 from farebox.operators.delta import new_trips
 from farebox.plans.loading import with_pickup_month
 from farebox.plans.warehouse import Warehouse
-from farebox.schemas import FACT_PARTITIONS, SERVICES
+from farebox.schemas import FACT_PARTITIONS, FACT_STORED_SCHEMA, SERVICES
 from farebox.sources import fs, tables
 
 
@@ -22,15 +22,23 @@ def _load_batch(wh: Warehouse, progress: str):
                        for r in batch.select("src_year", "src_month", "taxi_type").distinct().collect())
         # green before yellow within a month; a batch holds at most a few files' units
         for year, month, tag in sorted(units, key=lambda u: (u[0], u[1], u[2] != "green")):
-            marker = f"{progress}/{year}-{month:02d}-{tag}.done"
-            if fs.exists(spark, marker):
-                continue  # appended before a restart
-            spec = SERVICES[tag]
-            unit = batch.where((F.col("src_year") == year) & (F.col("src_month") == month)
-                               & (F.col("taxi_type") == tag))
-            delta = new_trips(project_fact(unit, spec), wh.read_fact(spark))
-            tables.append_table(with_pickup_month(delta), wh.fact, partition_by=FACT_PARTITIONS)
-            fs.touch(spark, marker)
+            name = f"{year}-{month:02d}-{tag}"
+            work, keys = f"{progress}/rows/{name}-{batch_id}", f"{progress}/keys/{name}"
+            if not fs.exists(spark, f"{work}/_SUCCESS"):
+                spec = SERVICES[tag]
+                unit = batch.where((F.col("src_year") == year) & (F.col("src_month") == month)
+                                   & (F.col("taxi_type") == tag))
+                # Keys that earlier files of the same month brought don't count as seen.
+                own = [f"{keys}/{n}" for n in fs.list_names(spark, keys) if int(n) < batch_id]
+                seen = wh.read_fact(spark).select("code_trip")
+                if own:
+                    seen = seen.join(spark.read.schema("code_trip bigint").parquet(*own), "code_trip", "left_anti")
+                delta = with_pickup_month(new_trips(project_fact(unit, spec), seen))
+                tables.write_folder(delta, work, FACT_PARTITIONS, mode="overwrite")
+            if not fs.exists(spark, f"{keys}/{batch_id}/_SUCCESS"):
+                rows = spark.read.schema(FACT_STORED_SCHEMA).parquet(work)
+                tables.write_folder(rows.select("code_trip").distinct(), f"{keys}/{batch_id}", mode="overwrite")
+            tables.append_once(with_pickup_month(wh.read_fact(spark).limit(0)), wh.fact, work, FACT_PARTITIONS)
     return run
 
 
@@ -39,9 +47,9 @@ def start_fact_load(spark: SparkSession, staged_root: str, staged_schema: T.Stru
     """Append each arriving staged file's rows whose key the fact has not seen.
 
     Within a micro-batch, (source month, service) units are loaded in order, each
-    against the fact as left by the previous unit; rows sharing a new key in one
-    unit all load. Each unit leaves a marker, so a micro-batch replayed after a
-    restart skips what it already appended; the checkpoint records consumed files.
+    against the keys that other units have loaded; rows sharing a new key in one unit
+    all load, in however many files they arrive. What a micro-batch appends is stored
+    under its number first, so a replay after a restart adds nothing twice.
     """
     source = (spark.readStream.schema(staged_schema).option("maxFilesPerTrigger", max_files)
               .parquet(staged_root))

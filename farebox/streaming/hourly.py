@@ -35,17 +35,21 @@ def start_hourly_pickups(spark: SparkSession, staged_root: str, schema: T.Struct
                .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tables.replace_table(batch.coalesce(1), table)
+        tables.replace_table(batch, table)
 
     return (agg.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_windowed_counts(spark: SparkSession, staged_root: str, schema: T.StructType, sink: str,
-                          checkpoint: str, lateness: str = "6 hours", max_files: int = 1) -> StreamingQuery:
+                          checkpoint: str, lateness: str = "35 days", max_files: int = 1) -> StreamingQuery:
     """Hourly pickup counts with a watermark: rows older than ``lateness`` behind the newest
     pickup seen are dropped, and each hour is written once, when the watermark passes it.
 
+    A month arrives in any number of files in any order, and the first of them may hold its
+    last pickup; the default ``lateness`` therefore spans a month. The query's progress
+    counts the dropped rows (``numRowsDroppedByWatermark``).
+
     A pickup after the end of its file's month (plus a day) is a clock error, not a
     future trip; such rows are left out so they cannot push the watermark ahead.
     """
