@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from farebox.llm.common import checkpointed, text_function, with_positions
 from farebox.llm.words import WordIds
@@ -29,7 +29,10 @@ END_ID = 1
 @lru_cache(2)
 def _words(tokenizer: str) -> WordIds:
     loaded = Tokenizer.from_str(tokenizer)
-    return WordIds(loaded, " @ ", *loaded.encode("@", add_special_tokens=False).ids)
+    plain = Tokenizer(loaded.model)
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    return WordIds(loaded, " @ ", *loaded.encode("@", add_special_tokens=False).ids, plain=plain)
 
 
 def _split(text: str) -> list[str]:

@@ -107,7 +107,7 @@ class PieceCodec:
             raise ValueError("pieces that reach over a space are not supported")
         tokenizer = self.model.backend()
         over_mark = any(_OVER_MARK.search(p) for p, _, kind in self.model.pieces if kind != _BYTE)
-        self.words = WordIds(tokenizer, _GAP, *tokenizer.encode(_GAP, add_special_tokens=False).ids, marks_apart=not over_mark)
+        self.words = WordIds(tokenizer, _GAP, *tokenizer.encode(_GAP, add_special_tokens=False).ids, marks_apart=not over_mark, threads=True)
         charsmap = self.model.charsmap
         self.normaliser = normalizers.Precompiled(charsmap) if charsmap else None
         shown = [p.replace(SPACE, " ").encode() if kind != _BYTE else bytes([int(p[3:5], 16)]) for p, _, kind in self.model.pieces]
