@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import packing, passages, quality, secrets, simhash
-from farebox.llm.common import read_documents, shared_folder
+from farebox.llm.common import read_documents, shared_folder, small_batches
 from farebox.llm.queries import tokenizer_file
 
 
@@ -26,17 +26,20 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
+    small_batches(spark)
     rules = quality.fit_rules(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(quality.verdict(docs["text"], rules)["kept"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur more than once; a character that a cut splits goes with it."""
+    small_batches(spark)
     cut = passages.without_repeats(docs)
     kept = F.when(F.col("row.text").isNotNull(), passages.readable(F.col("cut.kept")))
     return _with_text(cut.select("row.*", kept.alias("_kept")), F.col("_kept")).select(*docs.columns)
@@ -44,11 +47,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a mark."""
+    small_batches(spark)
     return _with_text(docs, secrets.redacted(docs["text"], secrets.fit_format(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences."""
+    small_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json").decode())
 
 

@@ -16,8 +16,18 @@ from pyspark.sql.window import Window
 _PLACE_BITS = 33
 
 
+#: Rows that pass to a Python worker at once; texts are long, and a worker holds several copies of a batch.
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to ``BATCH_ROWS``, to bound the memory of Python workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table under ``data_dir``."""
+    """The ``documents`` table under ``data_dir``; also makes the session's Arrow batches small."""
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 #: Marks that end a word: no token reaches from a letter or digit into one of them.
 MARKS = ".,;:!?|*#$%&"
 #: Words that a Python worker remembers the ids of, and how many of them it always keeps.
-REMEMBERED, KEPT = 300_000, 200_000
+REMEMBERED, KEPT = 150_000, 100_000
 _AT_ONCE, _TEXTS = 128, 256
 
 
