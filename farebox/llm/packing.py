@@ -17,29 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from farebox.llm.common import checkpointed, text_function, with_positions
-from farebox.llm.words import WordIds
+from farebox.llm.word_bpe import WordBpe
 
 CAPACITY = 4096
 END_ID = 1
-
-
-@lru_cache(2)
-def _words(tokenizer: str) -> WordIds:
-    loaded = Tokenizer.from_str(tokenizer)
-    plain = Tokenizer(loaded.model)
-    plain.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return WordIds(loaded, " @ ", *loaded.encode("@", add_special_tokens=False).ids, plain=plain)
-
-
-def _split(text: str) -> list[str]:
-    """Words between ASCII white space. The tokenizer ignores case, but special tokens don't."""
-    raw = text.encode()
-    words = b" ".join((raw if b"<|" in raw else raw.lower()).split()).decode()
-    return words.split(" ") if words else []
+_encoder = lru_cache(2)(WordBpe)
 
 
 def pieces_of(text: Column, tokenizer: str, capacity: int = CAPACITY) -> Column:
@@ -49,8 +33,8 @@ def pieces_of(text: Column, tokenizer: str, capacity: int = CAPACITY) -> Column:
     ``capacity`` ids are cut. Null and empty texts have the end id alone.
     """
     def rows(texts):
-        for ids in _words(tokenizer).encode(_split(t or "") for t in texts):
-            ids += END_ID.to_bytes(4, "little")
+        for text in texts:
+            ids = _encoder(tokenizer).encode(text or "") + END_ID.to_bytes(4, "little")
             yield [{"start": at // 4, "length": len(piece) // 4, "ids_crc32": zlib.crc32(piece)}
                    for at in range(0, len(ids), 4 * capacity) if (piece := ids[at:at + 4 * capacity])],
 

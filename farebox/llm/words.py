@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,36 +23,27 @@ class WordIds:
     holds a character that always becomes the one token ``gap_id``. A word's ids must not
     depend on its neighbours. With ``marks_apart``, neither do those of a mark at its end.
     ``threads``: whether the tokenizer may use threads of its own beside Spark's tasks.
-    ``plain``: a lighter tokenizer that gives the same ids for words of small letters only.
     """
 
-    def __init__(self, tokenizer: Tokenizer, gap: str, gap_id: int, marks_apart: bool = True, threads: bool = False,
-                 plain: Tokenizer | None = None):
+    def __init__(self, tokenizer: Tokenizer, gap: str, gap_id: int, marks_apart: bool = True, threads: bool = False):
         self.tokenizer, self.gap, self.gap_id, self.marks_apart = tokenizer, gap, gap_id, marks_apart
         self.known: dict[str, bytes] = {}
-        self.threads, self.plain = str(threads).lower(), plain
+        self.threads = str(threads).lower()
 
     def _ask(self, words: list[str]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = self.threads
         sign = self.gap.strip(" ")
         alone = [w for w in words if "<" in w or sign in w]  # could hold a special token or the gap itself
         rest = [w for w in words if "<" not in w and sign not in w]
-        if self.plain:
-            small = [w for w in rest if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
-            self._ask_together(self.plain, small)
-            rest = list(set(rest).difference(small))
-        self._ask_together(self.tokenizer, rest)
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def _ask_together(self, tokenizer: Tokenizer, words: list[str]) -> None:
-        groups = [words[at:at + _AT_ONCE] for at in range(0, len(words), _AT_ONCE)]
+        groups = [rest[at:at + _AT_ONCE] for at in range(0, len(rest), _AT_ONCE)]
         texts = [self.gap.join(group) for group in groups]
-        for group, found in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             gaps = 4 * np.flatnonzero(ids == self.gap_id)
             raw, starts, ends = ids.tobytes(), [0, *(gaps + 4).tolist()], [*gaps.tolist(), 4 * len(ids)]
             self.known.update(zip(group, (raw[a:b] for a, b in zip(starts, ends))))
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         marked = [w for w in words if self.marks_apart and w[-1] in MARKS and w[-2:-1].isalnum()]

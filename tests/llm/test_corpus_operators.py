@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from farebox.llm import (automata, hilbert, language, packing, passages, personal, quality, secrets,
                          sentence_pieces, simhash, suffixes, syncmers)
 from farebox.llm.queries import tokenizer_file
+from farebox.llm.word_bpe import WordBpe
 
 SCHEMA = "doc_id long, text string, row string, _id long, count int"
 
@@ -45,6 +46,15 @@ def bpe():
     return tokenizer_file("word_bpe_49k.json").decode()
 
 
+def test_ids_equal_the_tokenizers_for_any_characters(bpe):
+    full, own, pick = Tokenizer.from_str(bpe), WordBpe(bpe), random.Random(6)
+    usual = "aabctheTHE  \n\t.,!?-_=<>|@09ÉßæőſÿŽ%&(\"[]\\^`~{}:;/\r\x0b\x0c"
+    for letters in (usual, usual + "'sdİ×÷µ²½Σςя漢\u0301\x1c\x00\x85\xa0ªŉ"):
+        for _ in range(4000):
+            text = "".join(pick.choices(letters, k=pick.randrange(25)))
+            assert np.frombuffer(own.encode(text), "<u4").tolist() == full.encode(text, add_special_tokens=False).ids, text
+
+
 def test_text_counts():
     text = "one two three four five\n\nsix | A\none two three four five\n"
     counted = dict(zip(quality.COUNTS, quality.count_text(text)))
