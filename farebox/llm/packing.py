@@ -23,7 +23,11 @@ from farebox.llm.word_bpe import WordBpe
 
 CAPACITY = 4096
 END_ID = 1
-_encoder = lru_cache(2)(WordBpe)
+
+
+@lru_cache(2)
+def _encoder(tokenizer: str) -> WordBpe:
+    return WordBpe(tokenizer)
 
 
 def pieces_of(text: Column, tokenizer: str, capacity: int = CAPACITY) -> Column:
