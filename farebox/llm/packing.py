@@ -119,7 +119,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
     empty table gives an empty result.
     """
     found = docs.select("doc_id", pieces_of(docs["text"], tokenizer, capacity).alias("pieces"))
-    pieces = checkpointed(found.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
+    # Every text has a piece. A plain explode would filter out texts without one first, and so encode all texts twice.
+    pieces = checkpointed(found.select("doc_id", F.posexplode_outer("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
     order = ["length", "doc_id", "piece", "ids_crc32"]
