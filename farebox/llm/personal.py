@@ -1,13 +1,17 @@
 """Personal data: fixed patterns, and contexts learned from what these find.
 
 Identifiers that the fixed patterns recognise are seeds. The two words before a seed form a
-lexical pattern. Spark scores patterns by the identifiers they introduce and identifiers by
-their patterns, in turns; trusted patterns then find identifiers of unknown formats.
+lexical pattern. Spark scores patterns by the identifiers and the ordinary words that follow
+them anywhere in the corpus, and identifiers by their patterns, in turns; trusted patterns
+then find identifiers of unknown formats.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from bisect import bisect_left, bisect_right
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,12 @@ _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"\S+")
 _CONTEXT_WORDS = 2
 _FEWEST_DIGITS = 4
+_EDGES = ".,:;()\"'"
+
+#: Bits of the sieve that tells most uninteresting patterns apart, and bits in one of Spark's bitmaps.
+_SIEVE, _BITMAP = 1 << 22, 1 << 15
+#: Characters of a pattern's last word that are looked at first.
+_HEAD = 3
 
 #: Turns of scoring, the fewest different seeds behind a trusted pattern, and its least score.
 ROUNDS, SUPPORT, TRUST = 3, 3, 0.5
@@ -62,19 +72,16 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-def _contexts(text: str, spans: list[Span]) -> list[tuple]:
-    """(pattern, identifier, seed, misses, start, end) of each seed and each unknown identifier.
+def _unknown(word: str) -> bool:
+    """Whether a word that no fixed pattern matches looks like an identifier."""
+    return sum(map(str.isdigit, word)) >= _FEWEST_DIGITS
 
-    Misses count how often the document holds the same two words before anything else.
-    """
+
+def _contexts(text: str, spans: list[Span]) -> list[tuple]:
+    """(pattern, identifier, seed, start, end) of each seed and each unknown identifier."""
     if not spans and not _DIGIT.search(text):
         return []
     words = [(m.start(), m.end(), m[0]) for m in _WORD.finditer(text)]
-    pairs: dict[str, int] = {}
-    keys = [""] * len(words)
-    for i in range(_CONTEXT_WORDS, len(words)):
-        keys[i] = " ".join(w.strip(".,:;()\"'").lower() for _, _, w in words[i - _CONTEXT_WORDS:i])
-        pairs[keys[i]] = pairs.get(keys[i], 0) + 1
     taken, found, k = sorted((start, end) for _, start, end in spans), [], 0
     for i, (start, end, word) in enumerate(words):
         while k < len(taken) and taken[k][1] <= start:
@@ -82,13 +89,33 @@ def _contexts(text: str, spans: list[Span]) -> list[tuple]:
         seed = k < len(taken) and taken[k][0] < end
         if seed and taken[k][0] < start:
             continue  # a later word of the same identifier
-        plain = word.strip(".,:;()\"'")
-        if keys[i] and (seed or sum(c.isdigit() for c in plain) >= _FEWEST_DIGITS):
+        if i >= _CONTEXT_WORDS and (seed or _unknown(word)):
+            plain = word.strip(_EDGES)
             begin = start + word.index(plain)
-            found.append((keys[i], plain, seed, pairs[keys[i]] - 1, begin, begin + len(plain)))
+            pattern = " ".join(w.strip(_EDGES).lower() for _, _, w in words[i - _CONTEXT_WORDS:i])
+            found.append((pattern, plain, seed, begin, begin + len(plain)))
     return found
 
 
+def _ordinary(text: str, heads: frozenset[str], sieve: dict[int, bytes]) -> Counter:
+    """How often each pattern that passes the sieve stands before an ordinary word.
+
+    ``heads``: how the last words of the patterns begin, which rules out most places at once.
+    """
+    words, found = [w.strip(_EDGES) for w in text.lower().split()], []
+    for i in [i for i, last in enumerate(words, 1) if last[:_HEAD] in heads]:
+        if _CONTEXT_WORDS <= i < len(words) and not _unknown(words[i]):
+            pattern = " ".join(words[i - _CONTEXT_WORDS:i])
+            bitmap, bit = divmod(zlib.crc32(pattern.encode()) % _SIEVE, _BITMAP)
+            if bitmap in sieve and sieve[bitmap][bit >> 3] >> (bit & 7) & 1:
+                found.append((pattern, i))
+    if found and (spans := base_spans(text)):
+        starts, ends = zip(*(m.span() for m in _WORD.finditer(text)))
+        known = {i for _, start, end in spans for i in range(bisect_right(ends, start), bisect_left(starts, end))}
+        found = [(pattern, i) for pattern, i in found if i not in known]
+    return Counter(pattern for pattern, _ in found)
+
+
 def scan(text: Column) -> Column:
     """Column function: counts by kind, the base spans as text, and the contexts of identifiers.
 
@@ -99,26 +126,46 @@ def scan(text: Column) -> Column:
             spans = base_spans(text or "")
             kinds = [kind for kind, _, _ in spans]
             listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
-            yield *map(kinds.count, range(4)), listed, [dict(zip(("pattern", "identifier", "seed", "misses", "start", "end"), c)) for c in _contexts(text or "", spans)]
+            yield *map(kinds.count, range(4)), listed, [dict(zip(("pattern", "identifier", "seed", "start", "end"), c)) for c in _contexts(text or "", spans)]
 
     return text_function(rows, "n_email long, n_ip long, n_card long, n_phone long, base string, contexts array<struct<"
-                               "pattern:string,identifier:string,seed:boolean,misses:long,start:long,end:long>>")(text)
+                               "pattern:string,identifier:string,seed:boolean,start:long,end:long>>")(text)
 
 
-def trusted_patterns(contexts: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, trust: float = TRUST) -> DataFrame:
-    """Patterns that mostly introduce personal data, from rows of (pattern, identifier, seed, misses).
+def ordinary_followers(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, misses): how often each of ``patterns`` stands before an ordinary word in ``docs``.
 
-    A pattern's score is the mean score of what follows it, ordinary words counting zero;
-    an identifier's is that of its best pattern, and one for seeds.
+    A bitmap of fixed size keeps most other patterns from leaving their documents; a join
+    removes the rest.
+    """
+    head = F.substring(F.substring_index("pattern", " ", -1), 1, _HEAD)
+    heads = frozenset(row[0] for row in patterns.select(head).distinct().collect())
+    place = F.crc32(F.col("pattern").cast("binary")) % _SIEVE
+    bits = patterns.groupBy(F.floor(place / _BITMAP).alias("bitmap")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bits"))
+    sieve = {row["bitmap"]: bytes(row["bits"]) for row in bits.collect()}
+    if not sieve:
+        return patterns.select("pattern", F.lit(0).cast("long").alias("misses"))
+    counted = text_function(lambda texts: [(list(_ordinary(t or "", heads, sieve).items()),) for t in texts], "found map<string,long>")
+    found = docs.select(F.explode_outer(counted(docs["text"])["found"]).alias("pattern", "misses"))
+    return found.groupBy("pattern").agg(F.sum("misses").alias("misses")).join(patterns, "pattern", "left_semi")
+
+
+def trusted_patterns(docs: DataFrame, contexts: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, trust: float = TRUST) -> DataFrame:
+    """Patterns that mostly introduce personal data, from ``docs`` and their (pattern, identifier, seed).
+
+    A pattern's score is the mean score of what follows it in all documents, ordinary words
+    counting zero; an identifier's is that of its best pattern, and one for seeds.
     """
-    edges = contexts.groupBy("pattern", "identifier").agg(
-        F.max("seed").alias("seed"), F.count("*").alias("times"), F.sum("misses").alias("misses"))
+    edges = contexts.groupBy("pattern", "identifier").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
+    supported = checkpointed(edges.groupBy("pattern").agg(F.sum(F.col("seed").cast("int")).alias("seeds"))
+                             .where(F.col("seeds") >= support).select("pattern"))
+    misses = checkpointed(ordinary_followers(docs, supported))
+    edges = checkpointed(edges.join(supported, "pattern", "left_semi"))
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for turn in range(rounds):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum(F.col("score") * F.col("times")) / F.sum(F.col("times") + F.col("misses"))).alias("pattern_score"),
-            F.sum(F.col("seed").cast("int")).alias("seeds"))
-        patterns = patterns.where(F.col("seeds") >= support)
+        patterns = (scored.groupBy("pattern").agg(F.sum(F.col("score") * F.col("times")).alias("good"), F.sum("times").alias("times"))
+                    .join(misses, "pattern", "left")
+                    .select("pattern", (F.col("good") / (F.col("times") + F.coalesce("misses", F.lit(0)))).alias("pattern_score")))
         if turn < rounds - 1:
             known = (edges.join(patterns, "pattern").groupBy("identifier").agg(F.max("pattern_score").alias("known")))
             scored = edges.join(known, "identifier", "left").withColumn(
@@ -135,7 +182,7 @@ def find_personal(docs: DataFrame) -> DataFrame:
     found = checkpointed(docs.select("doc_id", scan(docs["text"]).alias("found")).select("doc_id", "found.*")
                          ).withColumn("row", F.monotonically_increasing_id())
     contexts = found.select("row", F.inline("contexts"))
-    new = (contexts.where("NOT seed").join(trusted_patterns(contexts), "pattern", "left_semi")
+    new = (contexts.where("NOT seed").join(trusted_patterns(docs, contexts), "pattern", "left_semi")
            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("new")))
     listed = F.transform("new", lambda s: F.concat_ws(":", F.lit("context"), s["start"], s["end"]))
     return (found.join(new, "row", "left").drop("row", "contexts")

@@ -105,6 +105,15 @@ def test_contexts_of_known_identifiers_find_unknown_ones(spark):
     assert found[9] == "context:11:23" and found[10] == found[11] == "" and found[0].startswith("email:11:")
 
 
+def test_patterns_are_scored_by_all_that_follows_them(spark):
+    many = " ".join(f"my contact u{{0}}x{k}@mail.example.com" for k in range(4))  # made-up lists of addresses
+    rows = [(i, many.format(i)) for i in range(3)] + [(3, "my contact AB-99-1234-X now")]
+    rows += [(10 + i, f"sent from u{i}@mail.example.com") for i in range(4)] + [(20, "sent from 12345 places")]
+    rows += [(30 + i, "it was Sent from home") for i in range(9)]
+    found = {r["doc_id"]: r["spans"] for r in personal.find_personal(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[3] == "context:11:23" and found[20] == "" and len(found) == len(rows)
+
+
 def test_near_groups_equal_brute_force(spark, odd):
     got = simhash.near_groups(odd).select("doc_id", "print", "component_id").collect()
     prints = np.unique([r["print"] for r in got]).view(np.uint64)
