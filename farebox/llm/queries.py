@@ -35,7 +35,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as pieces of token sequences of 4096, filled as far as they can be."""
-    return packing.pack(read_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json").decode())
+    packed = packing.pack(read_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json").decode())
+    return packed.select("doc_id", "piece", "start", "length", packing.ids_crc32(packed["ids"]).alias("ids_crc32"), "sequence_id", "offset")
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -158,6 +159,17 @@ def test_packing_is_gapless_and_keeps_every_id(spark, odd, bpe):
     assert len(bins) <= -(-sum(size.values()) // 64) + 1
 
 
+def test_packed_ids_restore_every_document(spark, odd, bpe):
+    tokenizer, whole = Tokenizer.from_str(bpe), {}
+    packed = packing.pack(odd, bpe, 64)
+    rows = packed.select("*", packing.ids_crc32(packed["ids"]).alias("crc")).collect()
+    for r in sorted(rows, key=lambda r: r["start"]):
+        assert len(r["ids"]) == r["length"] and r["crc"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
+        whole.setdefault(r["doc_id"], []).extend(r["ids"])
+    texts = {r["doc_id"]: r["text"] for r in odd.collect() if r["doc_id"] not in (None, 3)}  # these two ids are repeated
+    assert all(whole[i] == [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for i, t in texts.items())
+
+
 def test_fullest_equals_exhaustive_search():
     pick = random.Random(5)
     for _ in range(50):
