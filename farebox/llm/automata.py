@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 
@@ -91,6 +92,46 @@ class Automaton:
             at = step[1]
         return (total + self.states[at][0]) / (len(text) + 1)
 
+    def likely_parts(self, text: str, cuts: list[int], threshold: float, fits: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+        """The parts of ``text`` from one of the ascending ``cuts`` to another that ``fits`` allows
+        and whose likelihood reaches ``threshold``: leftmost first, each as long as can be.
+
+        A part is likely enough if its symbols' gains over the threshold add up to zero or more.
+        ``best`` remembers the most that can still be gained from a place and state, so that
+        starts which meet are followed once.
+        """
+        symbols, ends, found, free = list(map(symbol, text)), set(cuts), [], 0
+        best: dict[tuple[int, int], float] = {}
+
+        def most(at: int, state: int) -> float:
+            path = []
+            while (at, state) not in best:
+                step = self.states[state][1].get(symbols[at]) if at < len(symbols) else None
+                path.append((at, state, step[0] - threshold if step else -math.inf))
+                if step is None:
+                    gain = -math.inf
+                    break
+                at, state = at + 1, step[1]
+            else:
+                gain = best[at, state]
+            for at, state, more in reversed(path):
+                gain = best[at, state] = max(gain + more, self.states[state][0] - threshold if at in ends else -math.inf)
+            return gain
+
+        for start in cuts:
+            at, state, gained, end = start, 0, 0.0, None
+            while start >= free and gained + most(at, state) >= -1e-9:
+                if at in ends and gained + self.states[state][0] - threshold >= -1e-9 and fits(start, at):
+                    end = at
+                step = self.states[state][1].get(symbols[at]) if at < len(symbols) else None
+                if step is None:
+                    break
+                at, state, gained = at + 1, step[1], gained + step[0] - threshold
+            if end is not None:
+                found.append((start, end))
+                free = end
+        return found
+
 
 def infer(examples: list[str], alpha: float = 0.05) -> Automaton:
     """The automaton of ``examples``; a smaller ``alpha`` merges more states."""

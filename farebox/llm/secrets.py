@@ -1,8 +1,8 @@
 """Secret scan: fixed patterns, and automata inferred from what these find.
 
 Credentials that stand behind a telling name (``token = "..."``) label themselves. An
-automaton inferred from a sample of them scores every other long token of mixed letters and
-digits, and finds keys of the same format that stand alone.
+automaton inferred from a sample of them scores every other token of mixed letters and digits,
+and the parts between its separators, and finds keys of the same format wherever they stand.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ _NAMES = ("passw", "secret", "token", "api")
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _SHORTEST_VALUE = 8
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{_SHORTEST_VALUE},}}")
+_SEPARATOR = re.compile(r"[+/_.=-]")
+_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 
 #: Credentials that the automaton is inferred from, at most.
 TRAINING_ROWS = 1_000
@@ -55,24 +57,34 @@ def _values(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class FormatModel:
-    """Tokens at least as likely as ``threshold`` have the format of known credentials."""
+    """Tokens of ``shortest`` characters or more, at least as likely as ``threshold``, have the format of known credentials."""
 
     automaton: Automaton
     threshold: float
+    shortest: int
 
     def spans(self, text: str, known: list[Span]) -> list[Span]:
         """Likely credentials that overlap none of the ``known`` spans."""
-        if _longest_word(text) < 20:
+        if not _DIGIT.search(text):
             return []
-        found = []
-        for m in _CANDIDATE.finditer(text):
-            token = m[0]
-            mixed = any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
-            free = all(end <= m.start() or start >= m.end() for start, _, end in known)
-            if mixed and free and self.automaton.likelihood(token) >= self.threshold:
-                found.append((m.start(), 3, m.end()))
+        found, at = [], 0
+        for start, _, end in [*known, (len(text), 0, len(text))]:
+            for m in _CANDIDATE.finditer(text, at, max(at, start)):
+                if len(m[0]) >= self.shortest and _DIGIT.search(m[0]) and _LETTER.search(m[0]):
+                    found += [(m.start() + a, 3, m.start() + b) for a, b in self._parts(m[0])]
+            at = max(at, end)
         return found
 
+    def _parts(self, token: str) -> list[tuple[int, int]]:
+        """Where credentials stand in a token: all of it, or parts that begin and end at separators."""
+        def fits(start: int, end: int) -> bool:
+            if end - start < self.shortest or token[end - 1] == ".":  # a full stop ends the sentence, not the key
+                return False
+            return bool(_DIGIT.search(token, start, end) and _LETTER.search(token, start, end))
+
+        cuts = sorted({0, len(token), *(at for m in _SEPARATOR.finditer(token) for at in m.span())})
+        return self.automaton.likely_parts(token, cuts, self.threshold, fits)
+
 
 def fit_format(docs: DataFrame, rows: int = TRAINING_ROWS) -> FormatModel | None:
     """Infer the format of credentials from ``rows`` of those in ``docs``; None if it has none."""
@@ -83,7 +95,7 @@ def fit_format(docs: DataFrame, rows: int = TRAINING_ROWS) -> FormatModel | None
         return None
     automaton = infer(examples)
     scores = sorted(map(automaton.likelihood, examples))
-    return FormatModel(automaton, scores[len(scores) // 20])
+    return FormatModel(automaton, scores[len(scores) // 20], min(map(len, examples)))
 
 
 def all_spans(text: str | None, model: FormatModel | None) -> tuple[list[Span], list[Span]]:

@@ -92,6 +92,32 @@ def test_secret_patterns_and_learned_format(spark):
     assert clean[1] == 'é [secret]" x' and clean[2] == "API-KEY: short" and clean[6] is None
 
 
+@pytest.mark.parametrize("form", ["xxxxxxxxxxxx", "xxxxxxxx.xxxxxxxx", "xxxxxxxxxxxxxxxxxxxxxxxxxxxx"])
+def test_keys_of_a_learned_format_are_found_behind_any_name(spark, form):
+    pick = random.Random(9)
+    made = ["".join(pick.choice("ABCXYZabcxyz0123456789") if c == "x" else c for c in form) for _ in range(300)]  # made-up keys
+    model = secrets.fit_format(spark.createDataFrame([(f"token={m}",) for m in made[:290]], "text string"))
+    key = max(made[290:], key=model.automaton.likelihood)
+    for text in ("other_name={}", "see {}.", "my-private_key={} x", "a/{}/b", "{}"):
+        start = text.index("{")
+        assert model.spans(text.format(key), []) == [(start, 3, start + len(key))], text
+    assert model.spans("an-ordinary_name=with-words-only and 2024-01-01 " + "-" * 5000 + "1a", []) == []
+
+
+def test_likely_parts_equal_exhaustive_search():
+    pick = random.Random(12)
+    model = automata.infer(["".join(pick.choices("ab1-", k=pick.randint(3, 9))) for _ in range(200)])
+    for _ in range(300):
+        text, threshold = "".join(pick.choices("ab1-=", (4, 4, 4, 3, 1), k=25)), pick.uniform(-1.8, -1.2)
+        cuts = sorted({0, len(text), *(at for i, c in enumerate(text) if c in "-=" for at in (i, i + 1))})
+        want, free = [], 0
+        for a in cuts:
+            likely = [b for b in cuts if b - a >= 3 and model.likelihood(text[a:b]) >= threshold] if a >= free else []
+            if likely:
+                want.append((a, free := likely[-1]))
+        assert model.likely_parts(text, cuts, threshold, lambda a, b: b - a >= 3) == want
+
+
 def test_personal_patterns():
     text = "a.b@c.example.com, 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111111111111112 +1 (555) 010-9999"
     assert [(personal.KINDS[k], text[a:b]) for k, a, b in personal.base_spans(text)] == [
