@@ -48,7 +48,8 @@ def start_windowed_counts(spark: SparkSession, staged_root: str, schema: T.Struc
 
     A month arrives in any number of files in any order, and the first of them may hold its
     last pickup; the default ``lateness`` therefore spans a month. The query's progress
-    counts the dropped rows (``numRowsDroppedByWatermark``).
+    counts the dropped rows (``numRowsDroppedByWatermark``). The hours of the last ``lateness``
+    stay open for more rows; after the last file, ``end_input`` closes them.
 
     A pickup after the end of its file's month (plus a day) is a clock error, not a
     future trip; such rows are left out so they cannot push the watermark ahead.
@@ -71,3 +72,14 @@ def start_windowed_counts(spark: SparkSession, staged_root: str, schema: T.Struc
                        wall(F.col("window.end")).alias("window_end"), "pickups"))
     return (agg.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+
+
+def end_input(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Write to ``folder``, a new one among the staged files, the row that ends a stream's input.
+
+    Its pickup lies beyond all trips. The next run of ``start_windowed_counts`` moves the
+    watermark there and so writes every open hour; trips staged later are dropped.
+    """
+    last = {"pickup_datetime": F.lit("9999-01-01").cast("timestamp_ntz"), "src_year": F.lit(9999), "src_month": F.lit(1)}
+    row = spark.range(1).select(*(last.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+    tables.write_folder(row, folder, mode="errorifexists", max_files=1)
