@@ -14,16 +14,17 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from farebox.llm.common import hash_sample, text_function
+from farebox.llm.common import text_function
 
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 WINDOW = 256
 UNKNOWN = "und"
 
-#: Labelled texts that a network is trained on, at most, and windows taken from each.
-TRAINING_ROWS, WINDOWS_EACH = 3_000, 4
+#: Different texts of each language that a network is trained on, at most, and windows taken from each.
+TRAINING_ROWS, WINDOWS_EACH = 1_000, 4
 
 _STEPS, _BATCH, _RATE = 600, 128, 0.02
 _AT_ONCE = 1_024
@@ -156,10 +157,11 @@ def _spread(text: Column) -> Column:
 
 
 def fit_network(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Train on ``rows`` of the documents that have a text and a ``lang``."""
+    """Train on ``rows`` different texts of each ``lang`` in ``docs``, so that rare languages are learned too."""
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("h"))
-    chosen = hash_sample(known.select("h"), F.col("h"), rows).distinct()
-    sample = known.join(F.broadcast(chosen), "h").dropDuplicates(["h"]).select("lang", _spread(F.col("text")).alias("data")).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("h"), "h"))
+    chosen = known.select("lang", "h").distinct().withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    sample = known.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"]).select("lang", _spread(F.col("text")).alias("data")).collect()
     languages = sorted({row["lang"] for row in sample})
     network = ByteNetwork.untrained(languages)
     if len(languages) > 1:

@@ -279,6 +279,14 @@ def test_network_tells_languages_apart_and_equals_its_fast_form(spark):
     assert np.allclose(network.pooled(some)[0], network._fast(some), atol=1e-4)
 
 
+def test_copies_and_rare_languages_leave_no_language_out(spark):
+    pick = random.Random(7)
+    say = lambda words: " ".join(pick.choice(words) for _ in range(60))
+    texts = [(say(["the", "and", "of", "with"]), "en") for _ in range(300)] + [(say(["der", "und", "ist", "nicht"]), "de") for _ in range(3)]
+    network = language.fit_network(spark.createDataFrame(texts + texts[:1] * 300, "text string, lang string"), rows=5)
+    assert network.languages == ["de", "en"] and network.predict(["und der nicht ist"])[0][0] == "de"
+
+
 def test_empty_tables_give_empty_results(empty, bpe):
     for found in (packing.pack(empty, bpe), personal.find_personal(empty), simhash.near_groups(empty), syncmers.compare_with_edits(empty),
                   hilbert.shard_by_curve(empty, [F.col("_id")], 4, ["doc_id"]), passages.without_repeats(empty)):
