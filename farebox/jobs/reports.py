@@ -148,14 +148,11 @@ def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact, then forecast next month's hourly pickups per zone, weekday and hour."""
-    import datetime as dt
-
     from farebox.plans.analytics import demand_forecast
     from farebox.sources import manifest as mf
     fact, src, _ = _fact(spark, data_dir)
     status = mf.status_rows(mf.month_status(src.manifest, ["green", "yellow"], [2022, 2023]))
-    y, m = max((y, m) for _, y, m, st, _ in status if st == "loaded")
-    return demand_forecast(fact, dt.date(y, m, 1))
+    return demand_forecast(fact, [(service, y, m) for service, y, m, st, _ in status if st == "loaded"])
 
 
 borough_pair_speed = _fact_report(rp.borough_pair_speed, True)

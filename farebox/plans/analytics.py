@@ -88,28 +88,27 @@ def fare_estimate_model(train_staged: DataFrame, score_staged: DataFrame) -> Dat
     return scored.select("code_trip", "taxi_type", "fare_amount", "predicted_fare")
 
 
-def demand_forecast(fact: DataFrame, last_month, history_months: int = 3) -> DataFrame:
-    """Expected hourly pickups per zone for the month after ``last_month``, by weekday and hour.
-
-    The forecast for a (zone, weekday, hour) slot is the mean pickups of that slot
-    over the ``history_months`` months ending with ``last_month`` (a date, the first
-    day of the last loaded month): pickups counted per slot divided by how often
-    the slot occurs in those months. Pickups outside the window (late rows, clock
-    errors) do not count.
+def demand_forecast(fact: DataFrame, months: list[tuple[str, int, int]]) -> DataFrame:
+    """Expected hourly pickups per zone for the month after the last of ``months``, by weekday and hour.
+
+    ``months``: every loaded (service, year, month). The forecast for a (zone, weekday, hour)
+    slot is the mean pickups of that slot over all of them: a service's pickups in the slot
+    divided by how often the slot occurs in that service's months, summed over services.
+    Pickups outside the loaded months (late rows, clock errors) do not count.
     """
-    trips = fact.where(F.col("pickup_datetime").isNotNull() & F.col("pickup_location_id").isNotNull())
-    last = last_month
-    start = F.add_months(F.lit(last), -history_months + 1)
-    end = F.add_months(F.lit(last), 1)
-    hist = trips.where((F.to_date("pickup_datetime") >= start) & (F.to_date("pickup_datetime") < end))
-    counts = (hist.groupBy(F.col("pickup_location_id").alias("location_id"),
-                           F.dayofweek("pickup_datetime").alias("day_of_week"),
-                           F.hour("pickup_datetime").alias("pickup_hour"))
-                  .agg(F.count(F.lit(1)).alias("pickups")))
     spark = fact.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(start, F.date_sub(end, 1))).alias("d"))
-    occurrences = days.groupBy(F.dayofweek("d").alias("day_of_week")).agg(F.count(F.lit(1)).alias("days"))
-    out = counts.join(F.broadcast(occurrences), "day_of_week")
-    return out.select(F.lit(end).alias("forecast_month"), "location_id",
-                      F.col("day_of_week").cast("int"), F.col("pickup_hour").cast("int"),
-                      (F.col("pickups") / F.col("days")).alias("expected_pickups"))
+    loaded = (spark.createDataFrame(months, "service string, year int, month int").distinct()
+              .select("service", F.make_date("year", "month", F.lit(1)).alias("first")))
+    days = loaded.select("service", F.explode(F.sequence("first", F.last_day("first"))).alias("day"))
+    occurrences = days.groupBy("service", F.dayofweek("day").alias("day_of_week")).agg(F.count(F.lit(1)).alias("days"))
+    trips = (fact.where(F.col("pickup_datetime").isNotNull() & F.col("pickup_location_id").isNotNull())
+             .select(F.lower("taxi_type").alias("service"), F.trunc("pickup_datetime", "month").alias("first"),
+                     F.col("pickup_location_id").alias("location_id"), F.dayofweek("pickup_datetime").alias("day_of_week"),
+                     F.hour("pickup_datetime").alias("pickup_hour"))
+             .join(F.broadcast(loaded), ["service", "first"], "left_semi"))
+    counts = trips.groupBy("service", "location_id", "day_of_week", "pickup_hour").agg(F.count(F.lit(1)).alias("pickups"))
+    year, month = max((y, m) for _, y, m in months)
+    return (counts.join(F.broadcast(occurrences), ["service", "day_of_week"])
+            .groupBy("location_id", "day_of_week", "pickup_hour").agg(F.sum(F.col("pickups") / F.col("days")).alias("expected_pickups"))
+            .select(F.add_months(F.make_date(F.lit(year), F.lit(month), F.lit(1)), 1).alias("forecast_month"), "location_id",
+                    F.col("day_of_week").cast("int"), F.col("pickup_hour").cast("int"), "expected_pickups"))
