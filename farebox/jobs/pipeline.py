@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.jobs.common import loaded_fact, sources
-from farebox.operators.delta import merge_latest
-from farebox.operators.conform import project_fact
+from farebox.jobs.common import loaded_fact, sources, staged_service
+from farebox.plans import changes
 from farebox.plans import pipeline as pl
-from farebox.plans.loading import SOURCE, Batch, production_delta, run_loads, staged_range
+from farebox.plans.key_index import load_by_index, read_index
+from farebox.plans.loading import Batch, production_delta, run_loads, staged_batch
 from farebox.plans.staging import read_staging, stage_service, truncate_staging as truncate
 from farebox.plans.warehouse import new_warehouse
-from farebox.schemas import FACT_COLUMNS, FACT_SCHEMA, GREEN, YELLOW, service_spec
-from farebox.sources import feeds, fs, tables
+from farebox.schemas import GREEN, HISTORY_SCHEMA, HISTORY_STORED_SCHEMA, YELLOW, service_spec
+from farebox.sources import feeds, fs, ledger, tables
 
 
 def _stage_year(spark, src, wh, spec, year, keep="all"):
@@ -202,14 +202,62 @@ def upsert_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src, wh = sources(spark, data_dir), new_warehouse(spark, "upsert")
     pl.stage_all(spark, wh, src)
-    table = wh.table("current")
-    schema_cols = FACT_COLUMNS + list(SOURCE)
-    empty = spark.createDataFrame([], FACT_SCHEMA).withColumns(
-        {"src_year": F.lit(None).cast("int"), "src_month": F.lit(None).cast("int")})
-    for start, end in [((2022, 1), (2022, 12)), ((2023, 1), (2023, 12)), ((2023, 12), (2023, 12))]:
-        g, y = staged_range(spark, wh, start, end)
-        batch = project_fact(g, GREEN, SOURCE).unionByName(project_fact(y, YELLOW, SOURCE))
-        current = (tables.read_table(spark, table, empty.schema)
-                   if tables.table_exists(spark, table) else empty)
-        tables.replace_table(merge_latest(current, batch).select(*schema_cols), table)
-    return tables.read_table(spark, table, empty.schema).select(*FACT_COLUMNS)
+    for load, start, end in [("2022", (2022, 1), (2022, 12)), ("2023", (2023, 1), (2023, 12)), ("2023-12", (2023, 12), (2023, 12))]:
+        changes.merge_months(spark, wh, wh.fact, load, start, end)
+    return wh.read_fact(spark)
+
+
+def _staged_months(spark: SparkSession, wh) -> list[tuple[int, int]]:
+    """The source months that staging holds, in order."""
+    months = {tuple(int(part.split("=")[1]) for part in folder.split("/")) for spec in (GREEN, YELLOW)
+              for folder in fs.leaf_dirs(spark, tables.current_snapshot(spark, wh.staging(spec.name))) if folder}
+    return sorted(months)
+
+
+def _by_month(spark: SparkSession, data_dir: str, name: str):
+    src, wh = sources(spark, data_dir), new_warehouse(spark, name)
+    pl.stage_all(spark, wh, src)
+    return src, wh, [Batch(f"{y}-{m:02d}", (y, m), (y, m)) for y, m in _staged_months(spark, wh)]
+
+
+def prune_anti_join_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month loaded by itself, known trips being looked for only in the pickup months that can hold them."""
+    _, wh, months = _by_month(spark, data_dir, "pruned")
+    run_loads(spark, wh, months)
+    return wh.read_fact(spark)
+
+
+def merge_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month merged by itself, its trips replacing earlier versions in the partitions that hold them."""
+    _, wh, months = _by_month(spark, data_dir, "merged")
+    for month in months:
+        changes.merge_months(spark, wh, wh.fact, month.load_id, month.start, month.end)
+    return wh.read_fact(spark, with_month=True)
+
+
+def restate_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow 2022-05 published again without its provider 1, after all months have been loaded."""
+    src, wh, months = _by_month(spark, data_dir, "restated")
+    run_loads(spark, wh, months)
+    new = staged_service(src, YELLOW, (2022,)).where("src_month = 5 AND NOT (VendorID <=> 1)")
+    changes.restate_month(spark, wh, YELLOW, (2022, 5), new, "2022-05-restated")
+    return wh.read_fact(spark)
+
+
+def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each trip with the time it was valid; 2023 is loaded before 2022."""
+    src, wh = sources(spark, data_dir), new_warehouse(spark, "history")
+    pl.stage_all(spark, wh, src)
+    table = wh.table("trip_history")
+    for year in (2023, 2022):
+        changes.add_versions(spark, table, str(year), staged_batch(spark, wh, (year, 1), (year, 12)))
+    return ledger.read(spark, table, HISTORY_STORED_SCHEMA).select(*HISTORY_SCHEMA.fieldNames())
+
+
+def fact_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard loads, decided by the table of keys that stands beside the fact; that table."""
+    src, wh = sources(spark, data_dir), new_warehouse(spark, "indexed")
+    pl.stage_all(spark, wh, src)
+    for load in pl.STANDARD_LOADS:
+        load_by_index(spark, wh, load.load_id, load.start, load.end)
+    return read_index(spark, wh)

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the jobs, over the same four tables registered as
-views: ``green_trips``, ``yellow_trips``, ``raw_files``, ``taxi_zones``.
+"""Reference SQL (DuckDB dialect) for the jobs, over the same tables registered as
+views: ``green_trips``, ``yellow_trips``, ``raw_files``, ``taxi_zones``, ``delivery_notes``.
 
 The statements re-derive staging and the fact independently of the Spark code:
 good months from the manifest, conforming casts spelled out, and the insert-only
@@ -675,6 +675,8 @@ def keyless_extra() -> dict[str, str]:
         "duplicate_trip_keys": DUPLICATE_TRIP_KEYS_ROWS_SQL,
         "stream_raw_to_staging": STAGED_BOTH_ROWS_SQL,
         "stream_fact_load": FIRST_VERSION_ROWS_SQL,
+        "fare_outliers_by_route": FARE_OUTLIERS_BY_ROUTE_ROWS_SQL,
+        "prune_anti_join_by_month": FIRST_VERSION_ROWS_SQL,
     }
 
 
@@ -691,6 +693,107 @@ FROM t WHERE minutes > 0 AND minutes <= 1440 AND trip_distance > 0 AND trip_dist
 GROUP BY ALL"""
 
 
+# Counts trips under way at each pickup and each midnight by comparing it with every trip.
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""{FACT_CTE},
+t AS (SELECT taxi_type, pickup_datetime AS a, dropoff_datetime AS b FROM fact WHERE dropoff_datetime > pickup_datetime),
+ordinary AS (SELECT * FROM t WHERE b - a < INTERVAL 3 DAY),
+long AS (SELECT * FROM t WHERE b - a >= INTERVAL 3 DAY),
+moments AS (
+  SELECT DISTINCT taxi_type, a AS moment FROM t
+  UNION
+  SELECT taxi_type, unnest(range(date_trunc('day', min(a)), max(b), INTERVAL 1 DAY)) FROM t GROUP BY taxi_type
+),
+short_count AS (
+  SELECT m.taxi_type, m.moment, count(*) AS n FROM moments m
+  JOIN ordinary o ON o.taxi_type = m.taxi_type AND o.a <= m.moment AND o.b > m.moment GROUP BY ALL
+),
+long_count AS (
+  SELECT m.taxi_type, m.moment, count(*) AS n FROM moments m
+  JOIN long o ON o.taxi_type = m.taxi_type AND o.a <= m.moment AND o.b > m.moment GROUP BY ALL
+),
+under_way AS (SELECT taxi_type, moment, sum(n) AS n FROM (FROM short_count UNION ALL FROM long_count) GROUP BY ALL)
+SELECT taxi_type, CAST(moment AS DATE) AS day, CAST(n AS BIGINT) AS peak, moment AS peak_from FROM under_way
+QUALIFY row_number() OVER (PARTITION BY taxi_type, CAST(moment AS DATE) ORDER BY n DESC, moment) = 1"""
+
+DELIVERY_RECONCILIATION_SQL = """WITH trips AS (
+  SELECT 'green' AS service, src_year, src_month, VendorID, total_amount FROM green_trips
+  UNION ALL SELECT 'yellow', src_year, src_month, VendorID, total_amount FROM yellow_trips
+),
+landed AS (
+  SELECT service, src_year AS file_year, src_month AS file_month, VendorID, count(*) AS n,
+         sum(CASE WHEN isfinite(total_amount) THEN CAST(round(round(total_amount, 2) * 100) AS BIGINT) ELSE 0 END) AS cents
+  FROM trips GROUP BY ALL
+),
+stated AS (
+  SELECT lower(trim(service)) AS service, file_year, file_month, VendorID, sum(records) AS n, sum(amount_cents) AS cents
+  FROM delivery_notes GROUP BY ALL
+)
+SELECT coalesce(s.service, l.service) AS service, coalesce(s.file_year, l.file_year) AS file_year,
+       coalesce(s.file_month, l.file_month) AS file_month, coalesce(s.VendorID, l.VendorID) AS VendorID,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS stated_records, CAST(coalesce(l.n, 0) AS BIGINT) AS landed_records,
+       CAST(coalesce(s.cents, 0) AS BIGINT) AS stated_cents, CAST(coalesce(l.cents, 0) AS BIGINT) AS landed_cents,
+       coalesce(s.n, 0) = coalesce(l.n, 0) AND coalesce(s.cents, 0) = coalesce(l.cents, 0) AS complete
+FROM stated s FULL JOIN landed l ON s.service = l.service AND s.file_year = l.file_year AND s.file_month = l.file_month
+  AND s.VendorID IS NOT DISTINCT FROM l.VendorID"""
+
+LONGEST_FEED_GAPS_SQL = f"""{FACT_CTE},
+months AS (
+  SELECT g.service AS taxi_type, g.year AS src_year, g.month AS src_month, v.VendorID,
+         CAST(make_date(g.year, g.month, 1) AS TIMESTAMP) AS a,
+         CAST(make_date(g.year, g.month, 1) AS TIMESTAMP) + INTERVAL 1 MONTH AS b
+  FROM good g JOIN (SELECT DISTINCT taxi_type, VendorID FROM staged WHERE VendorID IS NOT NULL) v ON v.taxi_type = g.service
+),
+points AS (
+  SELECT taxi_type, src_year, src_month, VendorID, a AS moment FROM months
+  UNION ALL SELECT taxi_type, src_year, src_month, VendorID, b FROM months
+  UNION ALL
+  SELECT s.taxi_type, s.src_year, s.src_month, s.VendorID, s.pickup_datetime FROM staged s
+  JOIN months m USING (taxi_type, src_year, src_month, VendorID) WHERE s.pickup_datetime >= m.a AND s.pickup_datetime < m.b
+),
+gaps AS (SELECT *, lead(moment) OVER (PARTITION BY taxi_type, src_year, src_month, VendorID ORDER BY moment) AS until FROM points)
+SELECT taxi_type, src_year, src_month, VendorID, moment AS gap_from, until AS gap_to, epoch(until - moment) / 3600.0 AS gap_hours
+FROM gaps WHERE until IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY taxi_type, src_year, src_month, VendorID ORDER BY until - moment DESC, moment) = 1"""
+
+EXPIRING_LANDED_FILES_SQL = f"""{FACT_CTE},
+loaded AS (SELECT * FROM staged WHERE src_year = 2022),
+raw AS (
+  SELECT 'green' AS taxi_type, * RENAME (lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime)
+  FROM ({CONFORM_GREEN_SQL})
+  UNION ALL BY NAME
+  SELECT 'yellow' AS taxi_type, * RENAME (tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime)
+  FROM ({CONFORM_YELLOW_SQL})
+),
+files AS (
+  SELECT object_path, landed_at, regexp_extract(object_path, {_NAME}, 3) AS service,
+         CAST(regexp_extract(object_path, {_NAME}, 4) AS INTEGER) AS year, CAST(regexp_extract(object_path, {_NAME}, 5) AS INTEGER) AS month
+  FROM raw_files WHERE magic = 'PAR1' AND regexp_matches(object_path, {_NAME})
+),
+counts AS (
+  SELECT a.taxi_type, a.src_year, a.src_month, count(*) AS trips, count(*) FILTER (NOT EXISTS (
+    SELECT 1 FROM loaded b WHERE a.taxi_type = b.taxi_type
+      AND a.VendorID IS NOT DISTINCT FROM b.VendorID AND a.pickup_datetime IS NOT DISTINCT FROM b.pickup_datetime
+      AND a.dropoff_datetime IS NOT DISTINCT FROM b.dropoff_datetime AND a.passenger_count IS NOT DISTINCT FROM b.passenger_count
+      AND a.trip_distance IS NOT DISTINCT FROM b.trip_distance AND a.PULocationID IS NOT DISTINCT FROM b.PULocationID
+      AND a.DOLocationID IS NOT DISTINCT FROM b.DOLocationID)) AS missing
+  FROM raw a GROUP BY ALL
+)
+SELECT f.object_path, f.landed_at + INTERVAL 60 DAY AS deleted_at, coalesce(c.trips, 0) AS trips, coalesce(c.missing, 0) AS missing
+FROM files f LEFT JOIN counts c ON c.taxi_type = f.service AND c.src_year = f.year AND c.src_month = f.month
+WHERE f.service IN ('green', 'yellow') AND f.month BETWEEN 1 AND 12"""
+
+FARE_OUTLIERS_BY_ROUTE_ROWS_SQL = f"""{FACT_CTE},
+charged AS (SELECT taxi_type, pickup_location_id, dropoff_location_id, fare_amount FROM fact
+            WHERE isfinite(fare_amount) AND fare_amount > 0 AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL),
+usual AS (
+  SELECT pickup_location_id, dropoff_location_id, quantile_disc(fare_amount, 0.5) AS usual_fare,
+         quantile_disc(fare_amount, 0.75) + 3 * (quantile_disc(fare_amount, 0.75) - quantile_disc(fare_amount, 0.25)) AS fare_limit
+  FROM charged GROUP BY ALL
+)
+SELECT taxi_type, pickup_location_id, dropoff_location_id, fare_amount, usual_fare, fare_limit
+FROM charged JOIN usual USING (pickup_location_id, dropoff_location_id) WHERE fare_amount > fare_limit + 0.005"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by the job it checks."""
     return {
@@ -739,4 +842,8 @@ def by_query() -> dict[str, str]:
         "staging_fact_reconciliation": STAGING_FACT_RECONCILIATION_SQL,
         "stream_hourly_pickups": STREAM_HOURLY_PICKUPS_SQL,
         "borough_pair_speed": BOROUGH_PAIR_SPEED_SQL,
+        "peak_trips_in_progress": PEAK_TRIPS_IN_PROGRESS_SQL,
+        "delivery_reconciliation": DELIVERY_RECONCILIATION_SQL,
+        "longest_feed_gaps": LONGEST_FEED_GAPS_SQL,
+        "expiring_landed_files": EXPIRING_LANDED_FILES_SQL,
     }

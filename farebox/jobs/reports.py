@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from farebox.jobs.common import loaded_fact, sources, staged_both
 from farebox.jobs.core import keyed_raw
 from farebox.operators.enrich import enrich_trips as enrich
+from farebox.plans import monitoring
 from farebox.plans import reports as rp
-from farebox.plans.pipeline import read_dimension
+from farebox.plans.loading import run_loads
+from farebox.plans.pipeline import BATCH_A, read_dimension, stage_all
 from farebox.plans.warehouse import new_warehouse
+from farebox.schemas import PARQUET_MAGIC
 from farebox.sources import dimensions as dims
-from farebox.sources import tables
+from farebox.sources import feeds, tables
+from farebox.sources import manifest as mf
 
 
 def _fact(spark, data_dir):
@@ -149,10 +153,34 @@ def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact, then forecast next month's hourly pickups per zone, weekday and hour."""
     from farebox.plans.analytics import demand_forecast
-    from farebox.sources import manifest as mf
     fact, src, _ = _fact(spark, data_dir)
     status = mf.status_rows(mf.month_status(src.manifest, ["green", "yellow"], [2022, 2023]))
     return demand_forecast(fact, [(service, y, m) for service, y, m, st, _ in status if st == "loaded"])
 
 
 borough_pair_speed = _fact_report(rp.borough_pair_speed, True)
+peak_trips_in_progress = _fact_report(monitoring.peak_trips_in_progress, False)
+fare_outliers_by_route = _fact_report(monitoring.fare_outliers_by_route, False)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what landed with the providers' delivery notes."""
+    src = sources(spark, data_dir)
+    return monitoring.delivery_reconciliation(src.green, src.yellow, feeds.read_delivery_notes(spark, data_dir))
+
+
+def longest_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage both feeds, then find each provider's longest silence in each month."""
+    src = sources(spark, data_dir)
+    status = mf.status_rows(mf.month_status(src.manifest, ["green", "yellow"], [2022, 2023]))
+    return monitoring.longest_feed_gaps(staged_both(src), [(service, y, m) for service, y, m, st, _ in status if st == "loaded"])
+
+
+def expiring_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the months of 2022, then list landed files with the trips that would be lost with them."""
+    src, wh = sources(spark, data_dir), new_warehouse(spark, "expiring")
+    stage_all(spark, wh, src, (2022,))
+    run_loads(spark, wh, [BATCH_A])
+    landed = mf.parsed_objects(src.manifest).where(F.col("magic") == PARQUET_MAGIC)
+    landed = landed.where(F.col("service").isin("green", "yellow") & F.col("month").between(1, 12))
+    return monitoring.expiring_landed_files(landed, keyed_raw(spark, data_dir), wh.read_fact(spark))

@@ -5,38 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A batch whose key column is estimated at no more than this many bytes has its keys
-# broadcast; larger batches use a shuffled anti-join.
-BROADCAST_KEY_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and column widths; no job runs).
-
-    Where the estimate cannot be read, the frame is taken to be large, which selects
-    the shuffled plan: always correct, never an unbounded broadcast.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no plan statistics on this session type
-        return 1 << 62
+# Keys of a batch of up to this many rows are broadcast (some 50 MB); larger batches are shuffled.
+BROADCAST_KEYS = 1_000_000
 
 
 def new_trips(batch: DataFrame, existing: DataFrame, key: str = "code_trip",
-              broadcast_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:
+              broadcast_keys: int = BROADCAST_KEYS, batch_rows: int | None = None) -> DataFrame:
     """Batch rows whose key occurs nowhere in ``existing`` (a ``NOT EXISTS`` on the key).
 
     Every batch row sharing a new key is kept; duplicates inside the batch are not
     removed. Only the key column of ``existing`` is read.
 
-    When the batch's key column is estimated within ``broadcast_bytes``, the batch
-    keys are broadcast into a semi-join over the existing keys, so the large side
-    is scanned once and never shuffled; the matching keys (at most the batch's)
-    are then broadcast back into the anti-join. Otherwise a plain anti-join lets
-    the optimizer shuffle both sides on the key, with adaptive skew handling.
+    A batch of at most ``broadcast_keys`` rows has its keys broadcast into a semi-join
+    over the existing keys, so the large side is scanned once and never shuffled; the
+    matching keys (at most the batch's) are then broadcast back into the anti-join.
+    Beyond that a plain anti-join shuffles both sides on the key, with adaptive skew
+    handling. ``batch_rows``: the batch's size, if known; it is counted otherwise.
     """
     existing_keys = existing.select(key)
-    if estimated_bytes(batch.select(key)) <= broadcast_bytes:
+    if (batch.count() if batch_rows is None else batch_rows) <= broadcast_keys:
         hits = existing_keys.join(F.broadcast(batch.select(key)), key, "left_semi").distinct()
         return batch.join(F.broadcast(hits), key, "left_anti")
     return batch.join(existing_keys, key, "left_anti")

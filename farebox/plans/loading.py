@@ -1,25 +1,27 @@
 """Insert-only fact loads.
 
 A load unions both staging tables in the fact shape and appends the rows whose
-trip key the fact does not hold yet. Loads are named; finished loads (and, for
-month-by-month loads, finished months) leave markers, so a restarted plan skips
-finished work and appends only rows not yet loaded.
+trip key the fact does not hold yet. It looks for known keys only in the pickup months
+that can hold them. Loads are named, and the fact records which of them (and which months
+of month-by-month loads) it holds, so a restarted plan skips finished work.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.columns import month_start
 from farebox.operators.conform import project_fact, union_services
 from farebox.operators.delta import new_trips
 from farebox.plans.staging import read_staging
 from farebox.plans.warehouse import Warehouse
-from farebox.schemas import FACT_COLUMNS, FACT_PARTITIONS, FACT_SCHEMA, GREEN, YELLOW
-from farebox.sources import fs, tables
+from farebox.schemas import FACT_PARTITIONS, FACT_SCHEMA, FACT_STORED_SCHEMA, GREEN, INT, YELLOW
+from farebox.sources import fs, ledger, tables
 
 SOURCE = ("src_year", "src_month")
 
@@ -32,8 +34,41 @@ def production_delta(green: DataFrame, yellow: DataFrame, existing: DataFrame,
     return new_trips(batch, existing)
 
 
-def with_pickup_month(fact: DataFrame) -> DataFrame:
-    return fact.withColumn("pickup_month", month_start("pickup_datetime"))
+def stored(rows: DataFrame) -> DataFrame:
+    """Fact-shaped rows with their source columns, as the fact table stores them."""
+    return (rows.withColumns({"source_month": F.make_date(*SOURCE, F.lit(1)), "pickup_month": month_start("pickup_datetime")})
+                .select(*FACT_STORED_SCHEMA.fieldNames()))
+
+
+_PARTITION = re.compile(r"taxi_type=([^/]+)/pickup_month=([^/]+)$")
+
+
+@dataclass(frozen=True)
+class KeyMonths:
+    """How many rows a batch has, and the (service, pickup month) partitions that can hold their keys."""
+
+    rows: int
+    partitions: frozenset[tuple[str, str]]
+
+    def among(self, folders: list[str]) -> list[str]:
+        """Those of the fact's partition folders that can hold a key of the batch."""
+        return [f for f in folders if (m := _PARTITION.search(f)) and m.groups() in self.partitions]
+
+
+def key_months(batch: DataFrame) -> KeyMonths:
+    """Where the keys of fact-shaped rows can occur.
+
+    The trip key skips NULLs. A trip with pickup X therefore shares its key with one without a
+    pickup whose dropoff is X. So the key of a row can occur in its own pickup month, among rows
+    without a pickup, and, if it has no pickup itself, in the month of its dropoff. Only the
+    distinct months are brought together, of which the calendar has few.
+    """
+    day = lambda ts: F.coalesce(month_start(ts).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    dropoff = F.when(F.col("pickup_datetime").isNull(), day("dropoff_datetime"))
+    found = batch.groupBy("taxi_type", day("pickup_datetime").alias("pickup"), dropoff.alias("dropoff")).count().collect()
+    months = {(r["taxi_type"], month) for r in found
+              for month in (r["pickup"], r["dropoff"], "__HIVE_DEFAULT_PARTITION__") if month}
+    return KeyMonths(sum(r["count"] for r in found), frozenset(months))
 
 
 def _in_range(start: tuple[int, int], end: tuple[int, int]):
@@ -62,6 +97,25 @@ class LoadResult:
     units_done: list[str] = field(default_factory=list)
 
 
+def staged_batch(spark: SparkSession, wh: Warehouse, start, end) -> DataFrame:
+    """Staged source months ``start``..``end`` of both services in the fact shape, with source columns."""
+    green, yellow = staged_range(spark, wh, start, end)
+    return union_services(project_fact(green, GREEN, SOURCE), project_fact(yellow, YELLOW, SOURCE), keep=SOURCE)
+
+
+def unknown_trips(spark: SparkSession, wh: Warehouse, batch: DataFrame, ignore: str | None = None) -> DataFrame:
+    """Rows of ``batch`` whose key the fact does not hold, read from as few partitions as possible.
+
+    ``ignore``: loads whose names begin with this do not count as part of the fact.
+    """
+    months = key_months(batch)
+    folders = months.among(ledger.folders(spark, wh.fact))
+    if ignore is not None:
+        folders = [f for f in folders if not f.startswith(f"{ledger.LOAD}={ignore}")]
+    known = ledger.read(spark, wh.fact, FACT_STORED_SCHEMA, folders)
+    return new_trips(batch, known, batch_rows=months.rows)
+
+
 def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
               mode: str = "append", by_month: bool = False,
               max_units: int | None = None) -> LoadResult:
@@ -73,53 +127,35 @@ def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
     materialising the delta query as a full table does.
 
     ``by_month=True`` first writes the delta to the load's own folder, then appends
-    it one source month at a time, recording each month; ``max_units`` stops after
-    that many months, and a later call resumes where it stopped.
+    it one source month at a time; ``max_units`` stops after that many months, and a
+    later call resumes where it stopped.
     """
-    load_dir = f"{wh.loads}/{load_id}"
-    if fs.exists(spark, f"{load_dir}/_DONE"):
-        return LoadResult(load_id, skipped=True)
-    green, yellow = staged_range(spark, wh, start, end)
-    existing = wh.read_fact(spark)
-
-    if mode == "replace":
-        # The delta is stored first: a repeated call must not compare the batch with its own result.
-        pending = f"{load_dir}/delta"
-        if not tables.table_exists(spark, pending):
-            tables.replace_table(production_delta(green, yellow, existing), pending)
-        delta = tables.read_table(spark, pending, FACT_SCHEMA)
-        tables.replace_table(with_pickup_month(delta), wh.fact, partition_by=FACT_PARTITIONS)
-        fs.touch(spark, f"{load_dir}/_DONE")
-        return LoadResult(load_id, appended=delta.count())
-    if mode != "append":
+    if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
-
     if not by_month:
-        delta = with_pickup_month(production_delta(green, yellow, existing))
-        appended = tables.append_once(delta, wh.fact, f"{load_dir}/rows-{load_id}", FACT_PARTITIONS)
-        fs.touch(spark, f"{load_dir}/_DONE")
-        return LoadResult(load_id, appended=appended)
+        if ledger.committed(spark, wh.fact, load_id):
+            return LoadResult(load_id, skipped=True)
+        delta = unknown_trips(spark, wh, staged_batch(spark, wh, start, end))
+        replaced = ledger.folders(spark, wh.fact) if mode == "replace" else ()
+        return LoadResult(load_id, ledger.write(stored(delta), wh.fact, load_id, FACT_PARTITIONS, replaced))
 
-    pending = f"{load_dir}/delta"
+    pending = f"{wh.loads}/{load_id}"
     if not tables.table_exists(spark, pending):
-        delta = production_delta(green, yellow, existing, keep=SOURCE)
-        tables.replace_table(delta, pending, partition_by=SOURCE)
+        tables.replace_table(unknown_trips(spark, wh, staged_batch(spark, wh, start, end)), pending, partition_by=SOURCE)
     snap = tables.current_snapshot(spark, pending)
-    units = sorted(fs.leaf_dirs(spark, snap), key=_month_of)
+    done = ledger.loads(spark, wh.fact)
+    schema = T.StructType([*FACT_SCHEMA.fields, *(T.StructField(c, INT) for c in SOURCE)])
     result = LoadResult(load_id, finished=False)
-    for unit in units:
-        name = "{}-{:02d}".format(*_month_of(unit))
-        marker = f"{load_dir}/units/{name}.done"
-        if fs.exists(spark, marker):
+    for unit in sorted((u for u in fs.leaf_dirs(spark, snap) if u), key=_month_of):
+        name = "{}.{}-{:02d}".format(load_id, *_month_of(unit))
+        if name in done:
             continue
         if max_units is not None and len(result.units_done) >= max_units:
             return result
-        rows = spark.read.schema(FACT_SCHEMA).parquet(f"{snap}/{unit}").select(*FACT_COLUMNS)
-        result.appended += tables.append_once(with_pickup_month(rows), wh.fact, f"{load_dir}/rows-{load_id}-{name}", FACT_PARTITIONS)
-        fs.touch(spark, marker)
+        rows = spark.read.schema(schema).option("basePath", snap).parquet(f"{snap}/{unit}")
+        result.appended += ledger.write(stored(rows), wh.fact, name, FACT_PARTITIONS)
         result.units_done.append(unit)
-    fs.touch(spark, f"{load_dir}/_DONE")
-    result.finished = True
+    result.finished, result.skipped = True, not result.units_done
     return result
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from farebox.operators.conform import stage_rows
 from farebox.schemas import ServiceSpec
+from farebox.sources import landing, tables
 from farebox.sources import manifest as mf
-from farebox.sources import tables
 
 STAGING_PARTITIONS = ("src_year", "src_month")
 
@@ -71,16 +71,29 @@ def stage_service(raw: DataFrame, manifest: DataFrame, spec: ServiceSpec, years,
     Months that are missing, not Parquet or lack a declared column are skipped and
     reported; the job fails when no month is good.
     """
-    spark = raw.sparkSession
-    rows, status, good = staged(raw, manifest, spec, years, keep)
+    return _write_staged(*staged(raw, manifest, spec, years, keep), spec, table)
+
+
+def stage_landed(spark: SparkSession, root: str, listing: DataFrame, spec: ServiceSpec, years, table: str) -> StageResult:
+    """Replace a service's staging table with the trips of the monthly files below ``root``.
+
+    ``listing`` is what :func:`farebox.sources.landing.list_landed` says of ``root``. Months are
+    skipped and reported as by :func:`stage_service`; a year without any good month fails.
+    """
+    status = mf.status_rows(mf.month_status(listing, [spec.name], list(years)))
+    good = mf.good_months(status, spec.name)
+    if lacking := sorted(set(years) - {year for year, _ in good}):
+        raise NoGoodMonth(f"{spec.name} {lacking}: no month can be staged")
+    return _write_staged(landing.staged_files(spark, root, listing, spec, good), status, good, spec, table)
+
+
+def _write_staged(rows: DataFrame, status: list, good: list[tuple[int, int]], spec: ServiceSpec, table: str) -> StageResult:
     obs = Observation(f"stage_{spec.name}")
     metrics = [F.count(F.when((F.col("src_year") == y) & (F.col("src_month") == m), 1))
                 .alias(f"m{y}_{m}") for y, m in good]
-    rows = rows.observe(obs, *metrics)
-    tables.replace_table(rows, table, partition_by=STAGING_PARTITIONS)
+    tables.replace_table(rows.observe(obs, *metrics), table, partition_by=STAGING_PARTITIONS)
     counts = {k: tables.observed(obs, k) for k in (f"m{y}_{m}" for y, m in good)}
-    report = _report(spark, spec, status, good, counts)
-    return StageResult(table, report, good)
+    return StageResult(table, _report(rows.sparkSession, spec, status, good, counts), good)
 
 
 def _report(spark: SparkSession, spec: ServiceSpec, status: list,

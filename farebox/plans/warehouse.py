@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.schemas import FACT_SCHEMA, FACT_STORED_SCHEMA, ServiceSpec
-from farebox.sources import feeds, tables
+from farebox.sources import feeds, ledger
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,8 @@ class Warehouse:
 
     def read_fact(self, spark: SparkSession, with_month: bool = False) -> DataFrame:
         """The fact table (empty, with the declared schema, before the first load)."""
-        df = tables.read_table(spark, self.fact, FACT_STORED_SCHEMA)
-        return df if with_month else df.select(*FACT_SCHEMA.fieldNames())
+        df = ledger.read(spark, self.fact, FACT_STORED_SCHEMA)
+        return df.select(*FACT_SCHEMA.fieldNames(), *["pickup_month"] * with_month)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -120,9 +120,16 @@ FACT_SCHEMA = T.StructType([
 ])
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
-# The fact is stored partitioned by service label and the first day of the pickup month.
+# The fact is stored partitioned by service label and the first day of the pickup month, with
+# the first day of the month whose file brought the row.
 FACT_PARTITIONS = ("taxi_type", "pickup_month")
-FACT_STORED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("pickup_month", DATE)])
+FACT_STORED_SCHEMA = T.StructType(
+    FACT_SCHEMA.fields + [T.StructField("source_month", DATE), T.StructField("pickup_month", DATE)])
+
+# Every version of a trip with the time it was valid; ``valid_from`` is its source month.
+HISTORY_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+    T.StructField("valid_from", DATE), T.StructField("valid_to", DATE), T.StructField("current", T.BooleanType())])
+HISTORY_STORED_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("pickup_month", DATE)])
 
 ZONE_SCHEMA = T.StructType([
     T.StructField("LocationID", LONG),

@@ -1,22 +1,18 @@
 """Raw monthly trip batches.
 
 A *feed* is a DataFrame of raw rows of one service, carrying the source file's
-``src_year`` and ``src_month``: either a table of concatenated monthly files, the
-raw zone written by :func:`land_raw`, or files in the original landing layout
-``{root}/{service}/{year}/{service}_tripdata_{year}-{MM}.parquet``.
+``src_year`` and ``src_month``: either a table of concatenated monthly files or the
+raw zone written by :func:`land_raw`. Monthly files as they land are read by
+:mod:`farebox.sources.landing`.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.schemas import ServiceSpec, service_spec
-from farebox.sources import fs
+from farebox.schemas import service_spec
 
 
 def feed_path(data_dir: str, service: str) -> str:
@@ -38,6 +34,11 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/taxi_zones.parquet")
 
 
+def read_delivery_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What providers say they sent for each monthly file, as delivered."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/delivery_notes.parquet")
+
+
 def scan_month(feed: DataFrame, year: int, month: int) -> DataFrame:
     """One monthly batch of a feed, values and physical types unchanged.
 
@@ -47,65 +48,6 @@ def scan_month(feed: DataFrame, year: int, month: int) -> DataFrame:
     return feed.where((F.col("src_year") == F.lit(year)) & (F.col("src_month") == F.lit(month)))
 
 
-def month_file_path(root: str, service: str, year: int, month: int) -> str:
-    name = service_spec(service).name
-    return f"{root.rstrip('/')}/{name}/{year}/{name}_tripdata_{year}-{month:02d}.parquet"
-
-
-def scan_month_file(spark: SparkSession, root: str, service: str, year: int, month: int) -> DataFrame:
-    """Read one monthly file in the landing layout with the file's own schema."""
-    df = spark.read.parquet(month_file_path(root, service, year, month))
-    return df.withColumns({"src_year": F.lit(year).cast("int"), "src_month": F.lit(month).cast("int")})
-
-
-@dataclass
-class YearScan:
-    """Rows of the readable months of one service-year and the months that failed."""
-
-    rows: DataFrame | None
-    failures: list[tuple[int, str]]  # (month, reason)
-
-
-def scan_year_files(spark: SparkSession, root: str, spec: ServiceSpec, year: int,
-                    conform) -> YearScan:
-    """Read months 1-12 of a service-year from the landing layout.
-
-    Physical types may drift between months, so months are grouped by footer
-    schema and each group is read with one scan and conformed before the groups
-    are unioned by name. A missing file, an unreadable file or a month lacking a
-    declared column is skipped and reported; only footers are read here.
-    """
-    declared = {n.lower() for n in spec.declared_names}
-    groups: dict[str, list[tuple[int, str]]] = defaultdict(list)
-    failures: list[tuple[int, str]] = []
-    for month in range(1, 13):
-        path = month_file_path(root, spec.name, year, month)
-        if not fs.exists(spark, path):
-            failures.append((month, "missing"))
-            continue
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception:  # an unreadable footer: not a Parquet file
-            failures.append((month, "not_parquet"))
-            continue
-        if not declared <= {f.name.lower() for f in schema.fields}:
-            failures.append((month, "missing_column"))
-            continue
-        groups[schema.json()].append((month, path))
-    parts = []
-    for members in groups.values():
-        paths = [p for _, p in members]
-        df = spark.read.parquet(*paths)
-        month_of = F.regexp_extract(F.col("_metadata.file_path"), r"_tripdata_\d{4}-(\d{2})\.parquet", 1)
-        df = df.withColumns({"src_year": F.lit(year).cast("int"),
-                             "src_month": month_of.cast("int")})
-        parts.append(conform(df, spec))
-    rows = None
-    for p in parts:
-        rows = p if rows is None else rows.unionByName(p, allowMissingColumns=True)
-    return YearScan(rows, failures)
-
-
 RAW_PARTITIONS = ("service", "src_year", "src_month")
 
 

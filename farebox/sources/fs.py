@@ -29,29 +29,36 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (parents included)."""
+def list_objects(spark: SparkSession, path: str) -> list[tuple[str, str, int, int]]:
+    """(address, path below ``path``, bytes, last write in ms since 1970) of every file below ``path``."""
     fs, p = _fs_and_path(spark, path)
-    fs.create(p, True).close()
-
-
-def move_data_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
-    """Move the data files under ``source`` to the same subfolders of ``target``.
-
-    ``prefix`` makes their names there unique. Files already moved are no longer under
-    ``source``, so a call that was interrupted can be repeated.
-    """
-    fs, root = _fs_and_path(spark, source)
-    base = str(fs.makeQualified(root).toString()).rstrip("/")
-    for folder in leaf_dirs(spark, source):
-        _, into = _fs_and_path(spark, f"{target}/{folder}")
-        fs.mkdirs(into)
-        for name in list_names(spark, f"{base}/{folder}"):
-            if name.startswith(("_", ".")):
-                continue
-            _, old = _fs_and_path(spark, f"{base}/{folder}/{name}")
-            if fs.getFileStatus(old).isFile() and not fs.rename(old, _fs_and_path(spark, f"{target}/{folder}/{prefix}-{name}")[1]):
-                raise OSError(f"cannot move {old} to {target}/{folder}")
+    base = str(fs.makeQualified(p).toString()).rstrip("/")
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        uri = str(status.getPath().toString())
+        found.append((uri, uri[len(base) + 1:], int(status.getLen()), int(status.getModificationTime())))
+    return found
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing an old one."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    fs, p = _fs_and_path(spark, path)
+    source = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()
 
 
 def count_data_files(spark: SparkSession, path: str) -> int:

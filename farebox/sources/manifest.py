@@ -29,7 +29,7 @@ def parsed_objects(manifest: DataFrame) -> DataFrame:
     """Manifest rows whose name is a monthly trip file, with service, year and month parsed."""
     p = F.col("object_path")
     return (manifest
-            .select("object_path", "magic", "footer_columns",
+            .select("object_path", "magic", "footer_columns", "landed_at",
                     F.regexp_extract(p, _NAME, 1).alias("dir_service"),
                     F.regexp_extract(p, _NAME, 2).alias("dir_year"),
                     F.regexp_extract(p, _NAME, 3).alias("service"),

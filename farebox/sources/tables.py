@@ -79,23 +79,6 @@ def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | None =
     return snap
 
 
-def append_once(df: DataFrame, table: str, work: str, partition_by: Sequence[str] | None = None) -> int:
-    """Append the rows of ``df`` so that repeating the call after a stop adds none twice.
-
-    The rows are first written to ``work``, the folder of this one append, and only when they
-    are complete do their files move into the table. A repeated call overwrites incomplete
-    rows, and otherwise moves what is left without computing ``df`` again. Returns the number
-    of rows moved by this call.
-    """
-    spark = df.sparkSession
-    if not fs.exists(spark, f"{work}/_SUCCESS"):
-        _writer(df, partition_by, True).mode("overwrite").save(work)
-    snap = current_snapshot(spark, table) or replace_table(df.limit(0), table, partition_by, rebalance=False)
-    rows = spark.read.schema(df.schema).parquet(work).count()
-    fs.move_data_files(spark, work, snap, work.rstrip("/").rsplit("/", 1)[-1])
-    return rows
-
-
 def truncate_table(spark: SparkSession, table: str, schema: T.StructType,
                    partition_by: Sequence[str] | None = None) -> str:
     """Remove all rows of ``table`` while keeping its declared schema."""

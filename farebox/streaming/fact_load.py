@@ -2,43 +2,35 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators.conform import project_fact
-from farebox.operators.delta import new_trips
-from farebox.plans.loading import with_pickup_month
+from farebox.plans.loading import SOURCE, stored, unknown_trips
 from farebox.plans.warehouse import Warehouse
-from farebox.schemas import FACT_PARTITIONS, FACT_STORED_SCHEMA, SERVICES
-from farebox.sources import fs, tables
+from farebox.schemas import FACT_PARTITIONS, SERVICES
+from farebox.sources import ledger
 
 
-def _load_batch(wh: Warehouse, progress: str):
+def _load_batch(wh: Warehouse, stream: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         units = sorted((r["src_year"], r["src_month"], r["taxi_type"])
                        for r in batch.select("src_year", "src_month", "taxi_type").distinct().collect())
         # green before yellow within a month; a batch holds at most a few files' units
         for year, month, tag in sorted(units, key=lambda u: (u[0], u[1], u[2] != "green")):
-            name = f"{year}-{month:02d}-{tag}"
-            work, keys = f"{progress}/rows/{name}-{batch_id}", f"{progress}/keys/{name}"
-            if not fs.exists(spark, f"{work}/_SUCCESS"):
-                spec = SERVICES[tag]
-                unit = batch.where((F.col("src_year") == year) & (F.col("src_month") == month)
-                                   & (F.col("taxi_type") == tag))
-                # Keys that earlier files of the same month brought don't count as seen.
-                own = [f"{keys}/{n}" for n in fs.list_names(spark, keys) if int(n) < batch_id]
-                seen = wh.read_fact(spark).select("code_trip")
-                if own:
-                    seen = seen.join(spark.read.schema("code_trip bigint").parquet(*own), "code_trip", "left_anti")
-                delta = with_pickup_month(new_trips(project_fact(unit, spec), seen))
-                tables.write_folder(delta, work, FACT_PARTITIONS, mode="overwrite")
-            if not fs.exists(spark, f"{keys}/{batch_id}/_SUCCESS"):
-                rows = spark.read.schema(FACT_STORED_SCHEMA).parquet(work)
-                tables.write_folder(rows.select("code_trip").distinct(), f"{keys}/{batch_id}", mode="overwrite")
-            tables.append_once(with_pickup_month(wh.read_fact(spark).limit(0)), wh.fact, work, FACT_PARTITIONS)
+            name = f"{stream}-{year}-{month:02d}-{tag}."
+            if ledger.committed(spark, wh.fact, f"{name}{batch_id}"):
+                continue
+            unit = batch.where((F.col("src_year") == year) & (F.col("src_month") == month)
+                               & (F.col("taxi_type") == tag))
+            # Keys that earlier files of the same month brought don't count as seen.
+            delta = unknown_trips(spark, wh, project_fact(unit, SERVICES[tag], SOURCE), ignore=name)
+            ledger.write(stored(delta), wh.fact, f"{name}{batch_id}", FACT_PARTITIONS)
     return run
 
 
@@ -48,12 +40,13 @@ def start_fact_load(spark: SparkSession, staged_root: str, staged_schema: T.Stru
 
     Within a micro-batch, (source month, service) units are loaded in order, each
     against the keys that other units have loaded; rows sharing a new key in one unit
-    all load, in however many files they arrive. What a micro-batch appends is stored
-    under its number first, so a replay after a restart adds nothing twice.
+    all load, in however many files they arrive. What a micro-batch appends is a load of
+    its own in the fact, named after the stream's checkpoint and the batch's number, so a
+    replay after a restart adds nothing twice.
     """
     source = (spark.readStream.schema(staged_schema).option("maxFilesPerTrigger", max_files)
               .parquet(staged_root))
-    return (source.writeStream.foreachBatch(_load_batch(wh, f"{checkpoint}/units"))
+    return (source.writeStream.foreachBatch(_load_batch(wh, f"stream{zlib.crc32(checkpoint.encode()):08x}"))
             .option("checkpointLocation", f"{checkpoint}/stream")
             .trigger(availableNow=True)
             .start())

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("green_trips", "yellow_trips", "raw_files", "taxi_zones")
+TABLES = ("green_trips", "yellow_trips", "raw_files", "taxi_zones", "delivery_notes")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

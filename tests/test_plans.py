@@ -50,7 +50,7 @@ def test_shuffled_anti_join_agrees_with_broadcast_path(spark, small):
     batch = project_fact(staged_service(small, GREEN, (2022, 2023)), GREEN)
     existing = project_fact(staged_service(small, GREEN, (2022,)), GREEN)
     small_path = new_trips(batch, existing)
-    large_path = new_trips(batch, existing, broadcast_bytes=0)
+    large_path = new_trips(batch, existing, broadcast_keys=0)
     assert "LeftSemi" not in plan(large_path)
     rows = sorted(tuple(r) for r in small_path.collect())
     assert rows == sorted(tuple(r) for r in large_path.collect())

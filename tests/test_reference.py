@@ -14,6 +14,8 @@ JOBS = {
     "conform_green": core.conform_green, "conform_yellow": core.conform_yellow,
     "tag_service": core.tag_service, "rename_timestamps": core.rename_timestamps,
     "scan_month": core.scan_month, "scan_year_with_failures": core.scan_year_with_failures,
+    "delivery_reconciliation": reports.delivery_reconciliation, "longest_feed_gaps": reports.longest_feed_gaps,
+    "expiring_landed_files": reports.expiring_landed_files,
     "landing_audit": core.landing_audit, "schema_drift_report": core.schema_drift_report,
     "batch_row_counts": core.batch_row_counts, "batch_preview": core.batch_preview,
     "read_zone_seed": core.read_zone_seed, "load_report": pipeline.load_report,
@@ -86,6 +88,7 @@ EXTRA_JOBS = {
     "fact_partitioned_by_pickup_month": pipeline.fact_partitioned_by_pickup_month,
     "append_partitioned_by_vendor": pipeline.append_partitioned_by_vendor,
     "materialize_table": pipeline.materialize_table,
+    "prune_anti_join_by_month": pipeline.prune_anti_join_by_month,
 }
 
 
@@ -99,7 +102,7 @@ def test_more_keyed_jobs_match_reference_without_key(name, spark, sf_dir, con, l
     elif name == "enrich_trips":
         df = enrich(loaded[0], loaded[1].zones)
     else:
-        df = reports.duplicate_trip_keys.over_fact(loaded[0], loaded[1])
+        df = getattr(reports, name).over_fact(loaded[0], loaded[1])
     assert_same(df.drop("code_trip"), con, sql)
 
 

@@ -37,7 +37,7 @@ def test_month_in_three_files_loads_like_one(spark, sf_dir):
     assert found[0] == found[1] and found[0]
 
 
-def test_load_killed_between_append_and_marker_adds_nothing_twice(spark, sf_dir, monkeypatch):
+def test_load_killed_before_its_record_adds_nothing_twice(spark, sf_dir, monkeypatch):
     src, found = sources(spark, sf_dir), []
     for killed in (False, True):
         wh = new_warehouse(spark, "killed")
@@ -45,15 +45,15 @@ def test_load_killed_between_append_and_marker_adds_nothing_twice(spark, sf_dir,
             stage_service(src.feed(spec), src.manifest, spec, (2022,), wh.staging(spec.name))
         load = lambda **more: loading.load_fact(spark, wh, "year", (2022, 1), (2022, 12), by_month=True, **more)
         if killed:
-            touch = fs.touch
+            write = fs.write_text
 
-            def stop_at_october(session, path):
-                if path.endswith("2022-10.done"):
+            def stop_at_october(session, path, text):
+                if path.endswith("2022-10"):
                     raise KeyboardInterrupt
-                touch(session, path)
+                write(session, path, text)
 
             with monkeypatch.context() as patch:
-                patch.setattr(fs, "touch", stop_at_october)
+                patch.setattr(fs, "write_text", stop_at_october)
                 with pytest.raises(KeyboardInterrupt):
                     load()
         else:

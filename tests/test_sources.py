@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators.conform import conform
+from farebox.plans.staging import NoGoodMonth, read_staging, stage_landed
 from farebox.schemas import GREEN, MANIFEST_SCHEMA, ZONE_SCHEMA
 from farebox.sources import feeds, manifest as mf, seed
+from farebox.sources.landing import LISTING_SCHEMA, list_landed
 
 
 def test_seed_round_trip_keeps_awkward_text(spark):
@@ -35,8 +37,7 @@ def test_landing_a_month_again_replaces_only_that_month(spark):
     assert {r["service"] for r in back.collect()} == {"green"}
 
 
-def _write_month(spark, root, month, passenger_type):
-    path = feeds.month_file_path(root, "green", 2022, month)
+def _write_month(spark, path, passenger_type):
     cols = []
     for name, dtype in GREEN.declared:
         t = dtype.simpleString()
@@ -47,19 +48,36 @@ def _write_month(spark, root, month, passenger_type):
     spark.sql("SELECT " + ", ".join(cols)).write.parquet(path)
 
 
-def test_year_scan_handles_type_drift_and_failures(spark):
+def _month_file(root, year, month):
+    return f"{root}/green/{year}/green_tripdata_{year}-{month:02d}.parquet"
+
+
+def test_landed_files_are_listed_and_staged_whatever_their_types(spark):
     root = tempfile.mkdtemp()
-    _write_month(spark, root, 1, "double")
-    _write_month(spark, root, 2, "bigint")
-    bad = feeds.month_file_path(root, "green", 2022, 4)
-    os.makedirs(os.path.dirname(bad), exist_ok=True)
-    with open(bad, "w") as fh:
-        fh.write("<!DOCTYPE html>")  # made-up error page saved in place of a file
-    scan = feeds.scan_year_files(spark, root, GREEN, 2022, conform)
-    reasons = dict(scan.failures)
-    assert reasons[3] == "missing" and reasons[4] == "not_parquet" and len(reasons) == 10
-    rows = scan.rows.select("passenger_count", "src_month").orderBy("src_month").collect()
-    assert rows == [(2, 1), (2, 2)]
+    for month, kind in ((1, "double"), (2, "bigint")):
+        folder = f"{root}-{month}"
+        _write_month(spark, folder, kind)
+        os.makedirs(f"{root}/green/2022", exist_ok=True)
+        part, = [n for n in os.listdir(folder) if n.endswith(".parquet")]
+        os.rename(f"{folder}/{part}", _month_file(root, 2022, month))
+    for month, text in ((4, "<!DOCTYPE html>"), (5, ""), (13, "PAR1")):  # made-up error page, empty object and stub
+        with open(_month_file(root, 2022, month), "w") as fh:
+            fh.write(text)
+    listing = list_landed(spark, root)
+    assert listing.schema.simpleString() == LISTING_SCHEMA.simpleString()
+    found = {r["file_month"]: r for r in listing.collect()}
+    assert {m: (r["magic"], r["row_count"]) for m, r in found.items()} == {
+        1: ("PAR1", 1), 2: ("PAR1", 1), 4: ("<!DO", None), 5: (None, None), 13: ("PAR1", None)}
+    assert found[1]["object_path"] == "green/2022/green_tripdata_2022-01.parquet" and found[1]["service"] == "green"
+    assert found[1]["footer_columns"][0] == "VendorID" and found[5]["size_bytes"] == 0
+
+    staged = stage_landed(spark, root, listing, GREEN, [2022], f"{root}/staging")
+    rows = read_staging(spark, staged.table, GREEN).select("passenger_count", "src_month", "code_trip").orderBy("src_month").collect()
+    assert [(r[0], r[1]) for r in rows] == [(2, 1), (2, 2)] and rows[0]["code_trip"] == rows[1]["code_trip"]
+    report = {r["month"]: (r["status"], r["reason"], r["rows_loaded"]) for r in staged.report.collect()}
+    assert report[2] == ("loaded", None, 1) and report[3] == ("failed", "missing", 0) and report[4] == ("failed", "not_parquet", 0)
+    with pytest.raises(NoGoodMonth):
+        stage_landed(spark, root, listing, GREEN, [2022, 2023], f"{root}/other")
 
 
 def test_month_status_rules(spark):
