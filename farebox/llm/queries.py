@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import hilbert, language, packing, passages, personal, quality, secrets, sentence_pieces, simhash, syncmers
+from farebox.llm import divergence, hilbert, language, licenses, packing, passages, personal, quality, secrets, sentence_pieces, simhash, syncmers
 from farebox.llm.common import read_documents
 
 SHARDS = 16
@@ -87,3 +87,14 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that repeat in the corpus."""
     cut = passages.without_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or contains."""
+    docs = read_documents(spark, data_dir)
+    return docs.select("doc_id", licenses.scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their wording, and what sets each one off."""
+    return divergence.source_divergences(read_documents(spark, data_dir))
