@@ -90,39 +90,45 @@ def _folded(batches: Iterator[pa.RecordBatch], memory: int = MEMORY) -> Iterator
     yield from handed_on()
 
 
-def _joined(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Stripes in order, those of the same term as one."""
-    langs: dict[str, dict[bytes, list]] = {}
-    for lang, term, docs, sources, numbers in zip(*(column.to_pylist() for column in rows.columns)):
-        stripe = langs.setdefault(lang, {}).setdefault(term, [0, Counter()])
-        stripe[0] += docs
-        for source, n in zip(sources, numbers):
-            stripe[1][source] += n
-    for lang, terms in langs.items():
-        yield from _batches(lang, list(terms), *map(list, zip(*terms.values())))
+def _joined(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    """Stripes with those of the same term as one; the stripes of a term begin at each of ``starts``."""
+    sizes = pc.list_value_length(rows["sources"]).to_numpy()
+    term = np.repeat(np.repeat(np.arange(len(starts)), np.diff(starts, append=rows.num_rows)), sizes)
+    sources = rows["sources"].flatten().dictionary_encode()
+    entry, place = np.unique(term * len(sources.dictionary) + sources.indices.to_numpy(), return_inverse=True)
+    counts = np.zeros(len(entry), np.int64)
+    np.add.at(counts, place, rows["counts"].flatten().to_numpy())
+    term, source = np.divmod(entry, len(sources.dictionary))
+    ends = pa.array(np.searchsorted(term, np.arange(len(starts) + 1)), pa.int32())
+    first = rows.take(pa.array(starts))
+    return pa.RecordBatch.from_arrays([first["lang"], first["term"], pa.array(np.add.reduceat(rows["docs"].to_numpy(), starts)),
+                                       pa.ListArray.from_arrays(ends, sources.dictionary.take(pa.array(source))),
+                                       pa.ListArray.from_arrays(ends, pa.array(counts))], schema=_STRIPE)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Stripes of the same term, which follow each other, as one; terms in too few documents go.
 
-    Most terms are rare, so documents are added up for all terms at once, and only what stays is
-    joined. The last term of a batch may go on in the next one and waits for it as one stripe.
+    The last term of a batch may go on in the next one and waits for it as one stripe.
     """
     last = None
-    for batch in chain(batches, [None]):
-        if batch is None or not batch.num_rows:
-            if batch is None and last:
-                yield from _joined(last.filter(pc.or_(pc.greater_equal(last["docs"], least), pc.equal(last["term"], _ANY))))
+    for batch in batches:
+        if not batch.num_rows:
             continue
         if last:
             batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
         same = pc.and_(*(pc.equal(batch[c].slice(1), batch[c].slice(0, batch.num_rows - 1)) for c in ("lang", "term")))
         starts = np.concatenate([[0], np.flatnonzero(~same.to_numpy(zero_copy_only=False)) + 1])
+        last = _joined(batch.slice(starts[-1]), np.array([0]))
+        # Most terms are rare: documents are added up for all, sources only for those that stay.
         stays = np.add.reduceat(batch["docs"].to_numpy(), starts) >= least
         stays |= pc.equal(batch["term"], _ANY).to_numpy(zero_copy_only=False)[starts]
         stays[-1] = False
-        yield from _joined(batch.filter(pa.array(np.repeat(stays, np.diff([*starts, batch.num_rows])))))
-        last, = _joined(batch.slice(starts[-1]))
+        if stays.any():
+            lengths = np.diff(starts, append=batch.num_rows)
+            yield _joined(batch.filter(pa.array(np.repeat(stays, lengths))), np.cumsum([0, *lengths[stays][:-1]]))
+    if last:
+        yield last.filter(pc.or_(pc.greater_equal(last["docs"], least), pc.equal(last["term"], _ANY)))
 
 
 def stripes_of(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -149,27 +155,24 @@ def probabilities(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 def _divergences(batches: Iterator[pa.RecordBatch], languages: dict[str, tuple[int, dict[str, int]]], top: int) -> Iterator[pa.RecordBatch]:
     """What a batch of merged stripes adds to the distance of each pair of sources, and its most typical terms."""
     for batch in batches:
-        rows = {}
-        for lang, term, _, sources, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            rows.setdefault(lang, []).append((term, sources, counts))
-        for lang, stripes in rows.items():
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            stripes = batch.filter(pc.equal(batch["lang"], lang))
             kept, sizes = languages[lang]
-            place = {source: n for n, source in enumerate(sizes)}
-            terms = [s for s in stripes if s[0] != _ANY]
-            counts = np.zeros((len(terms), len(sizes) + 1), np.int64)
-            for row, (_, sources, found) in enumerate(terms):
-                counts[row, [place[s] for s in sources]] = found
+            terms = stripes.filter(pc.not_equal(stripes["term"], _ANY))
+            place = pc.index_in(terms["sources"].flatten(), pa.array(sizes, pa.string())).to_numpy()
+            counts = np.zeros((terms.num_rows, len(sizes) + 1), np.int64)
+            counts[np.repeat(np.arange(len(counts)), pc.list_value_length(terms["sources"]).to_numpy()), place] = terms["counts"].flatten().to_numpy()
             counts[:, -1] = counts.sum(1)
             totals = np.array([*sizes.values(), sum(sizes.values())]) + SMOOTHING * kept
-            p = probabilities(counts + SMOOTHING, totals) if terms else counts
-            names, whole = [s.encode() for s in sizes], p[:, -1]
-            for source, n in place.items():
+            p = probabilities(counts + SMOOTHING, totals) if len(counts) else counts
+            names, words, whole = [s.encode() for s in sizes], terms["term"].to_pylist(), p[:, -1]
+            for n, source in enumerate(sizes):
                 apart = np.abs(p[:, :-1] - p[:, n:n + 1]).sum(0)
                 typical = np.flatnonzero((counts[:, n] > 0) & (p[:, n] > whole))
                 more = p[typical, n] - whole[typical]
                 # Terms are in order, so that a stable sort leaves equal values in the order of their terms.
                 best = np.argsort(-more, kind="stable")[:top]
-                items = names[:n] + names[n + 1:] + [terms[i][0] for i in typical[best]]
+                items = names[:n] + names[n + 1:] + [words[i] for i in typical[best]]
                 values = np.concatenate([np.delete(apart, n), more[best]])
                 parts = ["pair"] * (len(names) - 1) + ["term"] * len(best)
                 columns = [lang] * len(items), [source] * len(items), parts, items, values
