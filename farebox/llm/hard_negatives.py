@@ -177,10 +177,10 @@ def mine_hard_negatives(table: DataFrame, is_anchor, positives: int = 5, negativ
         for n, (own, label, wanted) in enumerate(zip(*columns)):
             windows = [(-(-low * w["score"] // 100), high * w["score"] // 100) for w in wanted]
             best = tree.search(seeds[n], least[n], most[n], windows, negatives, lambda ids, labels: labels != label)
-            yield from ((own, w["found_id"], w["score"], -score, found) for w, hits in zip(wanted, best) for score, found in hits)
+            yield from ((own, w["found_id"], w["rank"], w["score"], -score, found) for w, hits in zip(wanted, best) for score, found in hits)
 
-    wanted = near.groupBy("anchor_id").agg(F.collect_list(F.struct("found_id", "score")).alias("wanted"))
+    wanted = near.groupBy("anchor_id").agg(F.collect_list(F.struct("found_id", "score", "rank")).alias("wanted"))
     seekers = anchors.join(wanted, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id")
-    found = _met(seekers, rows, *shape, other_labels, "anchor_id long, positive_id long, positive_score long, score long, found_id long")
-    return _best(found, ["anchor_id", "positive_id"], negatives).select(
+    found = _met(seekers, rows, *shape, other_labels, "anchor_id long, positive_id long, place long, positive_score long, score long, found_id long")
+    return _best(found, ["anchor_id", "place"], negatives).select(
         "anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farebox.llm.common import checkpointed, text_function, with_positions
 from farebox.llm.word_bpe import WordBpe
@@ -31,29 +32,27 @@ def _encoder(tokenizer: str) -> WordBpe:
     return WordBpe(tokenizer)
 
 
+def _kind(tokenizer: str) -> str:
+    """How ids are stored: as numbers of 16 bits where the vocabulary has no larger ones."""
+    return "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def pieces_of(text: Column, tokenizer: str, capacity: int = CAPACITY) -> Column:
-    """Column function: (start, data) of each piece of a text's ids and the end id.
+    """Column function: (start, length, digest, data) of each piece of a text's ids and the end id.
 
-    ``data`` holds the ids as little-endian numbers of 32 bits.
-    ``tokenizer``: the JSON of a lower-casing word-level BPE. Only texts of more than
+    ``data`` holds the ids as :func:`_kind` says, ``digest`` is their CRC-32 as little-endian numbers
+    of 32 bits. ``tokenizer``: the JSON of a lower-casing word-level BPE. Only texts of more than
     ``capacity`` ids are cut. Null and empty texts have the end id alone.
     """
+    kind = _kind(tokenizer)
+
     def rows(texts):
         for text in texts:
             ids = _encoder(tokenizer).encode(text or "") + END_ID.to_bytes(4, "little")
-            yield [{"start": at // 4, "data": ids[at:at + 4 * capacity]} for at in range(0, len(ids), 4 * capacity)],
-
-    return text_function(rows, "pieces array<struct<start:long,data:binary>>")(text)["pieces"]
-
-
-def ids_crc32(ids: Column) -> Column:
-    """Column function: the CRC-32 of an array of ids, as little-endian numbers of 32 bits."""
-    def digests(lists: pa.Array) -> pa.Array:
-        data, ends = lists.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False), lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
-
-    digests.__annotations__ = {"lists": pa.Array, "return": pa.Array}
-    return F.arrow_udf(digests, "long")(ids)
+            pieces = [(at // 4, ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
+            yield [{"start": start, "length": len(piece) // 4, "digest": zlib.crc32(piece), "data": np.frombuffer(piece, "<u4").astype(kind).tobytes()}
+                   for start, piece in pieces],
+    return text_function(rows, "pieces array<struct<start:long,length:long,digest:long,data:binary>>")(text)["pieces"]
 
 
 def fullest(counts: dict[int, int], room: int) -> list[int]:
@@ -124,34 +123,35 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """(doc_id, piece, start, length, ids, sequence_id, offset) of each piece of ``docs``.
+    """(doc_id, piece, start, length, digest, ids, sequence_id, offset) of each piece of ``docs``.
 
-    ``ids`` are the piece's token ids; a sequence is the ids of its pieces by ``offset``, which
+    ``ids`` are the piece's token ids and ``digest`` their CRC-32, as 32-bit numbers; a sequence is the ids of its pieces by ``offset``, which
     lie in it without gaps. Repeated rows are packed each for itself; an empty table gives an
     empty result.
     """
     found = docs.select("doc_id", pieces_of(docs["text"], tokenizer, capacity).alias("pieces"))
     # Every text has a piece. A plain explode would filter out texts without one first, and so encode all texts twice.
     pieces = checkpointed(found.select("doc_id", F.posexplode_outer("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
-    pieces = pieces.withColumn("length", (F.octet_length("data") / 4).cast("long")).withColumn("row", F.monotonically_increasing_id())
+    pieces = pieces.withColumn("row", F.monotonically_increasing_id())
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
     # Only the pieces' keys are sorted and numbered; their ids move once, to meet their places.
     order = ["length", "doc_id", "piece", "digest"]
-    keys = pieces.select("length", "doc_id", "piece", F.crc32("data").alias("digest"), "row")
-    numbered = with_positions(checkpointed(keys.repartitionByRange(*order).sortWithinPartitions(*order)), "position")
+    numbered = with_positions(checkpointed(pieces.select(*order, "row").repartitionByRange(*order).sortWithinPartitions(*order)), "position")
 
     def placed(batches):
         for batch in batches:
             sequence, offset = plan.place(batch["position"].to_numpy())
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(sequence), pa.array(offset)], ["row", "sequence_id", "offset"])
 
+    kind = _kind(tokenizer)
+
     def opened(data: pa.Array) -> pa.Array:
         whole = b"".join(data.to_pylist())
-        ends = np.cumsum([0, *pc.binary_length(data).to_numpy(zero_copy_only=False) // 4])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(whole, "<i4")))
+        ends = np.cumsum([0, *pc.binary_length(data).to_numpy(zero_copy_only=False) // np.dtype(kind).itemsize])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(whole, kind).astype(np.int32)))
 
     opened.__annotations__ = {"data": pa.Array, "return": pa.Array}
     places = numbered.select("row", "position").mapInArrow(placed, "row long, sequence_id long, offset long")
-    return pieces.join(places, "row").select("doc_id", "piece", "start", "length", F.arrow_udf(opened, "array<int>")("data").alias("ids"),
+    return pieces.join(places, "row").select("doc_id", "piece", "start", "length", "digest", F.arrow_udf(opened, "array<int>")("data").alias("ids"),
                                              "sequence_id", "offset")

@@ -12,7 +12,10 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,9 @@ _SIEVE, _BITMAP = 1 << 22, 1 << 15
 #: Characters of a pattern's last word that are looked at first.
 _HEAD = 3
 
+#: Patterns that a task counts before it hands the counts on.
+_MOST_COUNTS = 500_000
+
 #: Turns of scoring, the fewest different seeds behind a trusted pattern, and its least score.
 ROUNDS, SUPPORT, TRUST = 3, 3, 0.5
 
@@ -145,8 +151,18 @@ def ordinary_followers(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     sieve = {row["bitmap"]: bytes(row["bits"]) for row in bits.collect()}
     if not sieve:
         return patterns.select("pattern", F.lit(0).cast("long").alias("misses"))
-    counted = text_function(lambda texts: [(list(_ordinary(t or "", heads, sieve).items()),) for t in texts], "found map<string,long>")
-    found = docs.select(F.explode_outer(counted(docs["text"])["found"]).alias("pattern", "misses"))
+
+    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of a whole task; they are handed on early only if there are very many patterns."""
+        found = Counter()
+        for batch in chain(batches, [None]):
+            for text in batch["text"].to_pylist() if batch else ():
+                found.update(_ordinary(text or "", heads, sieve))
+            if found and (batch is None or len(found) > _MOST_COUNTS):
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["pattern", "misses"])
+                found = Counter()
+
+    found = docs.select("text").mapInArrow(added_up, "pattern string, misses long")
     return found.groupBy("pattern").agg(F.sum("misses").alias("misses")).join(patterns, "pattern", "left_semi")
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import divergence, hilbert, language, licenses, packing, passages, personal, quality, secrets, sentence_pieces, simhash, syncmers
+from farebox.llm import divergence, hilbert, language, licenses, packing, passages, personal, quality, secrets, sentence_pieces, simhash
 from farebox.llm.common import read_documents
 
 SHARDS = 16
@@ -36,7 +36,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as pieces of token sequences of 4096, filled as far as they can be."""
     packed = packing.pack(read_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json").decode())
-    return packed.select("doc_id", "piece", "start", "length", packing.ids_crc32(packed["ids"]).alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.col("digest").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +68,6 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fingerprint of each document, and how near it is to an edited copy and to another text."""
-    return syncmers.compare_with_edits(read_documents(spark, data_dir))
-
-
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a network that never saw a fifth of them."""
     docs = read_documents(spark, data_dir)

@@ -106,7 +106,7 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
     keys = F.array(*(F.xxhash64(F.lit(n), F.col("print").bitwiseAND(F.lit(signed(x | y))))
                      for n, (x, y) in enumerate(combinations(masks, 2))))
-    return (prints.select("print", F.explode(keys).alias("key")).repartition("key").sortWithinPartitions("key")
+    return (prints.select("print", F.explode(keys).alias("key")).repartition("key").sortWithinPartitions("key", "print")
             .mapInArrow(lambda batches: _linked(batches, bits), "a long, b long"))
 
 
@@ -120,7 +120,8 @@ def near_groups(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     text = docs["text"]
     rows = checkpointed(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle).alias("print")))
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(near_links(prints.select("print"), bits))
+    # Which of many equivalent links are given depends on the order of rows, so they are found once.
+    groups = connected_components(checkpointed(near_links(prints.select("print"), bits)))
     grouped = (prints.join(groups, prints["print"] == groups["node"], "left")
                .select("print", "first", F.coalesce("component", "print").alias("component")))
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))

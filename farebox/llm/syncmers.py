@@ -2,30 +2,39 @@
 
 A run of k words is an anchor if the smallest of the hashes inside it is its first or its
 last one. That depends on the run alone, so an edit elsewhere in the text leaves its anchors
-in place, and at least one run in every k - 1 is chosen. The fingerprint keeps the smallest
-hashes among all anchors; the share that two fingerprints have in common estimates how much
-of their anchors, and so of their texts, agree.
+in place, and at least one run in every k - 1 is chosen. Anchors that two texts share tell
+which places in them correspond. A fingerprint keeps the smallest hashes among all anchors,
+an eighth of them in long texts; below the larger hashes that either leaves out, two
+fingerprints are complete, and what they have in common there estimates how much of their
+texts agrees.
 
 Everything is made of SQL functions, for Spark to run without Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from farebox.llm.common import checkpointed, with_positions
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WORDS = 4
-SIZE = 32
+#: The fewest anchors in the fingerprint of a text that has them, and the share kept beyond.
+SIZE, SHARE = 32, 8
 _DIGITS = 8
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def anchors(text: Column, words: int = WORDS) -> Column:
-    """The hashes of all closed syncmers of a text, as an array of numbers of 32 bits.
+    """All closed syncmers of a text in order: an array of (hash, at), hashes having 32 bits.
 
-    Words are parted by ASCII white space, and cut after 12 characters for scripts that
-    write none. A text of fewer words than a run has one anchor; without a word, none.
+    ``at`` is the place of the run's first word. Words are parted by ASCII white space, and cut
+    after 12 characters for scripts that write none. A text of fewer words than a run has one
+    anchor; without a word, none.
     """
     parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"([^ \t-\r]{1,12})"), F.lit(1))
     hashes = F.transform(parts, lambda w: F.xxhash64(w))
@@ -34,15 +43,15 @@ def anchors(text: Column, words: int = WORDS) -> Column:
         run = lambda i: [F.get(h, i + n) for n in range(words)]
         starts = F.sequence(F.lit(0), F.greatest(F.size(h) - words, F.lit(0)))
         closed = F.filter(starts, lambda i: F.least(*run(i)).isin(F.get(h, i), F.get(h, i + words - 1)) | (F.size(h) < words))
-        return F.transform(closed, lambda i: F.xxhash64(*run(i)).bitwiseAND(0xFFFFFFFF))
+        found = F.transform(closed, lambda i: F.struct(F.xxhash64(*run(i)).bitwiseAND(0xFFFFFFFF).alias("hash"), i.alias("at")))
+        return F.when(F.size(h) > 0, found).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
+    return _let(hashes, chosen)
 
-    return F.when(F.size(parts) == 0, F.array().cast("array<bigint>")).otherwise(
-        F.element_at(F.transform(F.array(hashes), chosen), 1))
 
-
-def fingerprint(text: Column, words: int = WORDS, size: int = SIZE) -> Column:
-    """The ``size`` smallest different anchors in ascending order."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text, words))), 1, size)
+def fingerprint(text: Column, words: int = WORDS, size: int = SIZE, share: int = SHARE) -> Column:
+    """The smallest different anchors of a text in ascending order: ``size``, or one in ``share`` if that is more."""
+    ordered = F.sort_array(F.array_distinct(anchors(text, words)["hash"]))
+    return _let(ordered, lambda all_: F.slice(all_, F.lit(1), F.greatest(F.lit(size), F.floor(F.size(all_) / share).cast("int"))))
 
 
 def likeness(one: Column, other: Column, size: int = SIZE) -> Column:
@@ -50,53 +59,24 @@ def likeness(one: Column, other: Column, size: int = SIZE) -> Column:
 
     Two texts without any anchor are alike.
     """
-    both = F.slice(F.sort_array(F.array_union(one, other)), 1, size)
-    common = F.size(F.array_intersect(F.array_intersect(both, one), other))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.greatest(F.size(both), F.lit(1)))
+    limit = lambda prints: F.when(F.size(prints) < size, F.lit(1 << 32)).otherwise(F.element_at(prints, -1))
+    below = lambda prints, top: F.filter(prints, lambda h: h <= top)
+    common = _let(F.least(limit(one), limit(other)), lambda top: F.struct(
+        F.size(F.array_intersect(below(one, top), below(other, top))).alias("both"),
+        F.size(F.array_union(below(one, top), below(other, top))).alias("either")))
+    return _let(common, lambda c: F.when(c["either"] == 0, 1.0).otherwise(c["both"] / F.greatest(c["either"], F.lit(1))))
 
 
-def as_text(prints: Column) -> Column:
-    """A fingerprint as a string of hexadecimal digits, eight for each anchor."""
-    return F.array_join(F.transform(prints, lambda h: F.lpad(F.lower(F.hex(h)), _DIGITS, "0")), "")
+def shared_places(one: Column, other: Column) -> Column:
+    """Where two texts correspond: (at, other_at) of each anchor of ``one`` that ``other`` has as well.
 
+    Both are arrays from :func:`anchors`. An anchor that ``other`` repeats stands for its first place there.
+    """
+    hashes = other["hash"]
+    met = F.filter(one, lambda a: F.array_contains(hashes, a["hash"]))
+    return F.transform(met, lambda a: F.struct(a["at"].alias("at"), F.get(other["at"], F.array_position(hashes, a["hash"]).cast("int") - 1).alias("other_at")))
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text, place, documents): each document with the start of the next one.
 
-    Documents are numbered by doc_id in ``place``; after the last comes the first. ``next_text``
-    is half as long as ``text`` at most. Null doc_ids come first. Rows that share a doc_id
-    follow each other by the hash of their text; rows equal in both have one place.
-    """
-    key = [F.coalesce(docs["doc_id"], F.lit(-(1 << 63))).alias("id"), F.xxhash64(docs["text"]).alias("hash")]
-    ids = docs.select(*key, F.length(docs["text"]).alias("chars")).dropDuplicates(["id", "hash"])
-    ordered = checkpointed(ids.repartitionByRange("id", "hash").sortWithinPartitions("id", "hash"))
-    total = F.lit(ordered.count())
-    placed = with_positions(ordered, "place")
-    before = placed.select("id", "hash", ((F.col("place") + total - 1) % total).alias("place"))
-    taker = placed.select("place", F.struct("id", "hash").alias("taker"), F.floor(F.coalesce("chars", F.lit(0)) / 2).cast("int").alias("half"))
-    given = (docs.select(*key, docs["text"]).join(before.join(taker, "place"), ["id", "hash"])
-             .select("taker.*", "place", F.coalesce(F.substring("text", F.lit(1), F.col("half")), F.lit("")).alias("next_text"))
-             .dropDuplicates(["id", "hash"]))
-    return (docs.select(*key, docs["doc_id"], docs["text"]).join(given, ["id", "hash"])
-            .select("doc_id", "text", "next_text", "place", total.alias("documents")))
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """How fingerprints follow an edit of half a text, and how they part different documents.
-
-    The edited text is the document with its second half replaced by as much from the start
-    of the next one. Returns its digest, both fingerprints, and the likeness of the document
-    to its edited text and to the next document.
-    """
-    chars = F.length(F.coalesce("text", F.lit("")))
-    edited = F.concat(F.substring(F.coalesce("text", F.lit("")), F.lit(1), (chars - F.floor(chars / 2)).cast("int")), F.col("next_text"))
-    prints = checkpointed(
-        with_next(docs).withColumn("edited", edited)
-        .select("doc_id", "place", "documents", chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("changed")))
-    following = (prints.select(((F.col("place") + F.col("documents") - 1) % F.col("documents")).alias("place"), F.col("own").alias("next"))
-                 .dropDuplicates(["place"]))
-    own, changed = F.col("own"), F.col("changed")
-    return prints.join(following, "place").select(
-        "doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"), likeness(own, F.col("next")).alias("near_next"))
+def as_text(prints: Column) -> Column:
+    """A fingerprint as a string of hexadecimal digits, eight for each anchor."""
+    return F.array_join(F.transform(prints, lambda h: F.lpad(F.lower(F.hex(h)), _DIGITS, "0")), "")

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -188,9 +189,9 @@ def test_packing_is_gapless_and_keeps_every_id(spark, odd, bpe):
 def test_packed_ids_restore_every_document(spark, odd, bpe):
     tokenizer, whole = Tokenizer.from_str(bpe), {}
     packed = packing.pack(odd, bpe, 64)
-    rows = packed.select("*", packing.ids_crc32(packed["ids"]).alias("crc")).collect()
+    rows = packed.collect()
     for r in sorted(rows, key=lambda r: r["start"]):
-        assert len(r["ids"]) == r["length"] and r["crc"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
+        assert len(r["ids"]) == r["length"] and r["digest"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
         whole.setdefault(r["doc_id"], []).extend(r["ids"])
     texts = {r["doc_id"]: r["text"] for r in odd.collect() if r["doc_id"] not in (None, 3)}  # these two ids are repeated
     assert all(whole[i] == [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for i, t in texts.items())
@@ -217,13 +218,6 @@ def test_pieces_equal_the_sentencepiece_library():
     assert [i.tolist() for i in ids] == truth.encode(texts) and [codec.decode(i) for i in ids] == texts
 
 
-def test_words_equal_the_whole_text(bpe):
-    whole, pick = Tokenizer.from_str(bpe), random.Random(4)
-    texts = ["".join(pick.choice("AbC dé,.'s! \n@<|>_½Σ\x1c\xa0") for _ in range(40)) for _ in range(500)] + ["x <|endoftext|> y", " "]
-    found = packing._words(bpe).encode(packing._split(t) for t in texts)
-    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
-
-
 def test_shards_are_even_and_the_curve_is_continuous(odd):
     size = 1 << hilbert.BITS
     cells = sorted(((hilbert.curve_index((x, y, z)), (x, y, z)) for x in range(size) for y in range(size) for z in range(size)))
@@ -262,11 +256,51 @@ def test_passages_equal_brute_force(odd, crowded):
     assert Counter(map(tuple, cut.collect())) == want and len(want) > 1
 
 
-def test_fingerprints_follow_edits(odd):
-    rows = syncmers.compare_with_edits(odd).collect()
-    assert len(rows) == odd.count() and all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in rows)
-    long = [r for r in rows if r["n_chars"] > 300]
-    assert np.mean([r["near_edited"] for r in long]) > np.mean([r["near_next"] for r in long]) + 0.1
+def test_anchors_equal_a_plain_version(odd):
+    def plain(hashes):
+        if len(hashes) < 4:
+            return [0] if hashes else []
+        runs = [hashes[i:i + 4] for i in range(len(hashes) - 3)]
+        return [i for i, run in enumerate(runs) if min(run) in (run[0], run[3])]
+
+    parts = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"([^ \t-\r]{1,12})"), F.lit(1))
+    rows = odd.select(F.transform(parts, lambda w: F.xxhash64(w)).alias("h"), syncmers.anchors(F.col("text")).alias("a")).collect()
+    assert all([a["at"] for a in r["a"]] == plain(r["h"]) for r in rows) and any(len(r["a"]) > 4000 for r in rows)
+
+
+def test_long_texts_that_share_a_passage_are_alike(spark):
+    pick = random.Random(8)
+    words = lambda n: " ".join("".join(pick.choice("abcdefgh") for _ in range(7)) for _ in range(n))
+    shared = words(300)
+    texts = [(f"{words(4000)} {shared} {words(3000)}", f"{words(1000)} {shared} {words(5000)}"), (words(5000), words(5000)), (shared, shared), ("", None)]
+    one, other = F.col("one"), F.col("other")
+    found = spark.createDataFrame(texts, "one string, other string").select(
+        syncmers.likeness(syncmers.fingerprint(one), syncmers.fingerprint(other)).alias("alike"),
+        syncmers.shared_places(syncmers.anchors(one), syncmers.anchors(other)).alias("places")).collect()
+    assert 0 < found[0]["alike"] < 0.2 and [r["alike"] for r in found[1:]] == [0, 1, 1]
+    # The passage begins at word 4000 of the one and at word 1000 of the other.
+    assert len(found[0]["places"]) > 100 and {at - other for at, other in found[0]["places"]} == {3000} and not found[1]["places"]
+
+
+def test_links_do_not_depend_on_the_order_of_rows(spark):
+    """Groups of three in a row: each link counts, whichever of them a task happens to find first."""
+    pick = random.Random(9)
+    signed = lambda n: n - (n >> 63 << 64)
+    prints = [signed(base ^ change) for base in (pick.getrandbits(64) for _ in range(1000)) for change in (0, 3, 15)]
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    shuffled = lambda seed: {tuple(r) for r in simhash.near_links(table.orderBy(F.xxhash64("print", F.lit(seed))), 2).collect()}
+    assert shuffled(1) == shuffled(2)
+
+
+def test_fingerprints_equal_a_plain_version(odd):
+    def plain(text):
+        words = "".join(c.lower() if c.isascii() else c for c in text or "").encode().split()
+        shingles = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    rows = odd.select("text", simhash.fingerprint(F.col("text")).alias("f")).collect()
+    assert all(r["f"] % (1 << 64) == plain(r["text"]) for r in rows)
 
 
 def test_network_tells_languages_apart_and_equals_its_fast_form(spark):
@@ -288,7 +322,7 @@ def test_copies_and_rare_languages_leave_no_language_out(spark):
 
 
 def test_empty_tables_give_empty_results(empty, bpe):
-    for found in (packing.pack(empty, bpe), personal.find_personal(empty), simhash.near_groups(empty), syncmers.compare_with_edits(empty),
+    for found in (packing.pack(empty, bpe), personal.find_personal(empty), simhash.near_groups(empty),
                   hilbert.shard_by_curve(empty, [F.col("_id")], 4, ["doc_id"]), passages.without_repeats(empty)):
         assert found.count() == 0
     assert secrets.fit_format(empty) is None and language.fit_network(empty.withColumn("lang", F.lit("en"))).predict(["a"]) == [("und", 0.0)]
