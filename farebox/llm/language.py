@@ -28,7 +28,7 @@ TRAINING_ROWS, WINDOWS_EACH = 1_000, 4
 
 _STEPS, _BATCH, _RATE = 600, 128, 0.02
 _AT_ONCE = 1_024
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also fractions and Roman numerals, which are no letters
 
 
 def windows(raw: bytes) -> np.ndarray:
@@ -100,7 +100,7 @@ class ByteNetwork:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language of each text and its mean probability over all windows of the text."""
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if any(m[0].isalpha() for m in _LETTER.finditer(t or ""))]
         found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
         if not known or not self.languages:
             return found

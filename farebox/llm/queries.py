@@ -23,14 +23,16 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document, by kind and position."""
     docs = read_documents(spark, data_dir)
     found = secrets.scan(F.col("text"), secrets.fit_format(docs))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    fields = ("n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_format")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", *(f"found.{f}" for f in fields))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document, and whether the learned rules keep it."""
     docs = read_documents(spark, data_dir)
     rules = quality.fit_rules(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.select("doc_id", quality.verdict(F.col("text"), rules).alias("quality")).select("doc_id", "quality.*")
+    return docs.select("doc_id", quality.verdict(F.col("text"), rules).alias("quality")).select("doc_id", "quality.*").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_upper", "n_marks", "n_lines", "rule")
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
