@@ -42,7 +42,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     small_batches(spark)
     cut = passages.without_repeats(docs)
     kept = F.when(F.col("row.text").isNotNull(), passages.readable(F.col("cut.kept")))
-    return _with_text(cut.select("row.*", kept.alias("_kept")), F.col("_kept")).select(*docs.columns)
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cut.select("row", kept.alias("kept")).select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
