@@ -6,7 +6,6 @@ All texts, credentials and personal data here are invented for the tests.
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 import zlib
 from collections import Counter
