@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, normalizers
 
 from farebox.llm.common import text_function
 from farebox.llm.words import MARKS, WordIds
@@ -24,7 +24,7 @@ from farebox.llm.words import MARKS, WordIds
 SPACE = "▁"
 _GAP = "\0"
 _UNIGRAM, _BPE = 1, 2
-_UNKNOWN, _CONTROL, _BYTE = 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _OWN, _BYTE = 1, 2, 3, 4, 6  # _OWN: symbols that the model's user defined
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _OVER_MARK = re.compile(rf"[^\W_][{re.escape(MARKS)}]")
 
@@ -79,22 +79,33 @@ class PieceModel:
         return cls(tuple(pieces), trainer.get(3, _UNIGRAM), bool(trainer.get(35, 0)), normaliser.get(2, b""),
                    bool(normaliser.get(3, 1)), bool(normaliser.get(4, 1)))
 
+    def _unigram(self) -> list[tuple[str, float]]:
+        """Pieces and scores for a backend that matches every piece in texts, whatever its type.
+
+        Only normal pieces and the user's symbols may match. A space mark never stands at the
+        end of a word, so it hides the others. Byte pieces must keep their names; as they cost
+        more than the six characters of such a name, these stay characters.
+        """
+        normal = [score for _, score, kind in self.pieces if kind == _NORMAL]
+        lowest, highest = min(normal), max(0.0, *normal)
+        rated = {_NORMAL: lambda p, s: (p, s), _BYTE: lambda p, s: (p, 10 * min(lowest, -1.0)),
+                 _OWN: lambda p, s: (p, len(p.encode()) * highest - 0.1)}
+        return [rated.get(kind, lambda p, s: (p + SPACE, lowest))(piece, score) for piece, score, kind in self.pieces]
+
     def backend(self) -> Tokenizer:
-        """The same model in the tokenizers library, for text whose spaces are marked already."""
+        """The same model in the tokenizers library, for words whose spaces are marked already."""
         unknown = next(i for i, (_, _, kind) in enumerate(self.pieces) if kind == _UNKNOWN)
         if self.kind == _UNIGRAM:
-            model = models.Unigram([(p, s) for p, s, _ in self.pieces], unknown, self.byte_fallback)
-        elif self.kind == _BPE:
-            ids = {p: i for i, (p, _, _) in enumerate(self.pieces)}
-            scores = {p: s for p, s, kind in self.pieces if kind not in (_UNKNOWN, _CONTROL, _BYTE)}
-            merges = [(-s, ids[p[:i]], ids[p[i:]], (p[:i], p[i:])) for p, s in scores.items()
-                      for i in range(1, len(p)) if p[:i] in scores and p[i:] in scores]
-            model = models.BPE(ids, [pair for *_, pair in sorted(merges)], unk_token=self.pieces[unknown][0],
-                               fuse_unk=True, byte_fallback=self.byte_fallback)
-        else:
+            return Tokenizer(models.Unigram(self._unigram(), unknown, self.byte_fallback))
+        if self.kind != _BPE:
             raise ValueError("only unigram and BPE models are supported")
-        tokenizer = Tokenizer(model)
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(_GAP, "isolated")
+        ids = {p: i for i, (p, _, _) in enumerate(self.pieces)}
+        scores = {p: s for p, s, kind in self.pieces if kind == _NORMAL}
+        merges = [(-s, ids[p[:i]], ids[p[i:]], (p[:i], p[i:])) for p, s in scores.items()
+                  for i in range(1, len(p)) if p[:i] in scores and p[i:] in scores]
+        tokenizer = Tokenizer(models.BPE(ids, [pair for *_, pair in sorted(merges)], unk_token=self.pieces[unknown][0],
+                                         fuse_unk=True, byte_fallback=self.byte_fallback))
+        tokenizer.add_tokens([AddedToken(p, normalized=False) for p, _, kind in self.pieces if kind == _OWN])
         return tokenizer
 
 
@@ -106,8 +117,9 @@ class PieceCodec:
         if any(SPACE in p.lstrip(SPACE) for p, _, _ in self.model.pieces):
             raise ValueError("pieces that reach over a space are not supported")
         tokenizer = self.model.backend()
+        tokenizer.add_special_tokens([AddedToken(_GAP, normalized=False)])
         over_mark = any(_OVER_MARK.search(p) for p, _, kind in self.model.pieces if kind != _BYTE)
-        self.words = WordIds(tokenizer, _GAP, *tokenizer.encode(_GAP, add_special_tokens=False).ids, marks_apart=not over_mark, threads=True)
+        self.words = WordIds(tokenizer, _GAP, tokenizer.token_to_id(_GAP), marks_apart=not over_mark, threads=True, alone=self.model.backend())
         charsmap = self.model.charsmap
         self.normaliser = normalizers.Precompiled(charsmap) if charsmap else None
         shown = [p.replace(SPACE, " ").encode() if kind != _BYTE else bytes([int(p[3:5], 16)]) for p, _, kind in self.model.pieces]

@@ -23,9 +23,12 @@ class WordIds:
     holds a character that always becomes the one token ``gap_id``. A word's ids must not
     depend on its neighbours. With ``marks_apart``, neither do those of a mark at its end.
     ``threads``: whether the tokenizer may use threads of its own beside Spark's tasks.
+    ``alone``: a tokenizer for words that hold the gap's character, if ``tokenizer`` can't encode them.
     """
 
-    def __init__(self, tokenizer: Tokenizer, gap: str, gap_id: int, marks_apart: bool = True, threads: bool = False):
+    def __init__(self, tokenizer: Tokenizer, gap: str, gap_id: int, marks_apart: bool = True, threads: bool = False,
+                 alone: Tokenizer | None = None):
+        self.alone = alone or tokenizer
         self.tokenizer, self.gap, self.gap_id, self.marks_apart = tokenizer, gap, gap_id, marks_apart
         self.known: dict[str, bytes] = {}
         self.threads = str(threads).lower()
@@ -42,7 +45,7 @@ class WordIds:
             gaps = 4 * np.flatnonzero(ids == self.gap_id)
             raw, starts, ends = ids.tobytes(), [0, *(gaps + 4).tolist()], [*gaps.tolist(), 4 * len(ids)]
             self.known.update(zip(group, (raw[a:b] for a, b in zip(starts, ends))))
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+        for word, found in zip(alone, self.alone.encode_batch_fast(alone, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
