@@ -1,8 +1,9 @@
 """Secret scan: fixed patterns, and automata inferred from what these find.
 
 Credentials that stand behind a telling name (``token = "..."``) label themselves. An
-automaton inferred from a sample of them scores every other token of mixed letters and digits,
-and the parts between its separators, and finds keys of the same format wherever they stand.
+automaton inferred from a sample of them scores every other token, and the parts between its
+separators, and finds keys of the same format wherever they stand. Where known credentials
+include some of letters or digits alone, a second automaton, of ordinary words, keeps these apart.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{_SHORTEST_VALUE},}}")
 _SEPARATOR = re.compile(r"[+/_.=-]")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 
-#: Credentials that the automaton is inferred from, at most.
+#: Credentials that the automaton is inferred from, at most; as many words for the one of ordinary words.
 TRAINING_ROWS = 1_000
 
 
@@ -55,22 +56,32 @@ def _values(text: str | None) -> list[str]:
     return [_ASSIGN.match(text, start)[2] for start, kind, _ in base_spans(text or "") if kind == 0]
 
 
+def _mixed(token: str) -> bool:
+    """Whether a token has both letters and digits, as few ordinary words do."""
+    return bool(_DIGIT.search(token) and _LETTER.search(token))
+
+
 @dataclass(frozen=True)
 class FormatModel:
-    """Tokens of ``shortest`` characters or more, at least as likely as ``threshold``, have the format of known credentials."""
+    """Tokens of ``shortest`` characters or more, at least as likely as ``threshold``, have the format of known credentials.
+
+    With ``plain``, so may tokens of letters or digits alone, if ``ordinary`` finds them less likely.
+    """
 
     automaton: Automaton
     threshold: float
     shortest: int
+    plain: bool = False
+    ordinary: Automaton | None = None
 
     def spans(self, text: str, known: list[Span]) -> list[Span]:
         """Likely credentials that overlap none of the ``known`` spans."""
-        if not _DIGIT.search(text):
+        if not self.plain and not _DIGIT.search(text):
             return []
         found, at = [], 0
         for start, _, end in [*known, (len(text), 0, len(text))]:
             for m in _CANDIDATE.finditer(text, at, max(at, start)):
-                if len(m[0]) >= self.shortest and _DIGIT.search(m[0]) and _LETTER.search(m[0]):
+                if len(m[0]) >= self.shortest and (self.plain or _mixed(m[0])):
                     found += [(m.start() + a, 3, m.start() + b) for a, b in self._parts(m[0])]
             at = max(at, end)
         return found
@@ -80,14 +91,29 @@ class FormatModel:
         def fits(start: int, end: int) -> bool:
             if end - start < self.shortest or token[end - 1] == ".":  # a full stop ends the sentence, not the key
                 return False
-            return bool(_DIGIT.search(token, start, end) and _LETTER.search(token, start, end))
+            return self.plain or bool(_DIGIT.search(token, start, end) and _LETTER.search(token, start, end))
 
         cuts = sorted({0, len(token), *(at for m in _SEPARATOR.finditer(token) for at in m.span())})
-        return self.automaton.likely_parts(token, cuts, self.threshold, fits)
+        parts = self.automaton.likely_parts(token, cuts, self.threshold, fits)
+        return [(a, b) for a, b in parts if _mixed(token[a:b]) or not self._is_word(token[a:b])]
+
+    def _is_word(self, token: str) -> bool:
+        return self.ordinary is not None and self.ordinary.likelihood(token) >= self.automaton.likelihood(token)
+
+
+def _ordinary_words(docs: DataFrame, rows: int) -> Automaton | None:
+    """The automaton of words and numbers that ``docs`` hold more than once, which random keys hardly are."""
+    words = F.regexp_extract_all("text", F.lit(rf"\b([A-Za-z]{{{_SHORTEST_VALUE},}}|[0-9]{{{_SHORTEST_VALUE},}})\b"))
+    repeated = docs.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 1")
+    found = [row["word"] for row in hash_sample(repeated, F.col("word"), rows).collect()]
+    return infer(found) if found else None
 
 
 def fit_format(docs: DataFrame, rows: int = TRAINING_ROWS) -> FormatModel | None:
-    """Infer the format of credentials from ``rows`` of those in ``docs``; None if it has none."""
+    """Infer the format of credentials from ``rows`` of those in ``docs``; None if it has none.
+
+    Ordinary words are looked up only if some of these credentials are letters or digits alone.
+    """
     values = text_function(lambda texts: [(_values(t),) for t in texts], "v array<string>")(F.col("text"))
     found = docs.select(F.explode(values["v"]).alias("value")).distinct()
     examples = [row[0] for row in hash_sample(found, F.col("value"), rows).collect()]
@@ -95,7 +121,9 @@ def fit_format(docs: DataFrame, rows: int = TRAINING_ROWS) -> FormatModel | None
         return None
     automaton = infer(examples)
     scores = sorted(map(automaton.likelihood, examples))
-    return FormatModel(automaton, scores[len(scores) // 20], min(map(len, examples)))
+    plain, shortest = not all(map(_mixed, examples)), min(map(len, examples))
+    ordinary = _ordinary_words(docs, rows) if plain else None
+    return FormatModel(automaton, scores[len(scores) // 20], shortest, plain, ordinary)
 
 
 def all_spans(text: str | None, model: FormatModel | None) -> tuple[list[Span], list[Span]]:
