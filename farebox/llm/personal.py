@@ -2,8 +2,8 @@
 
 Identifiers that the fixed patterns recognise are seeds. The two words before a seed form a
 lexical pattern. Spark scores patterns by the identifiers and the ordinary words that follow
-them anywhere in the corpus, and identifiers by their patterns, in turns; trusted patterns
-then find identifiers of unknown formats.
+them anywhere in the corpus, and identifiers by their patterns, in turns. Identifiers that
+trusted patterns find count as known from then on, and lead to further patterns.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ _HEAD = 3
 #: Patterns that a task counts before it hands the counts on.
 _MOST_COUNTS = 500_000
 
-#: Turns of scoring, the fewest different seeds behind a trusted pattern, and its least score.
+#: Turns of scoring, the fewest different known identifiers behind a trusted pattern, and its least score.
 ROUNDS, SUPPORT, TRUST = 3, 3, 0.5
 
 
@@ -170,20 +170,24 @@ def trusted_patterns(docs: DataFrame, contexts: DataFrame, rounds: int = ROUNDS,
     """Patterns that mostly introduce personal data, from ``docs`` and their (pattern, identifier, seed).
 
     A pattern's score is the mean score of what follows it in all documents, ordinary words
-    counting zero; an identifier's is that of its best pattern, and one for seeds.
+    counting zero; an identifier's is that of its best pattern, and one for seeds. Identifiers
+    that score ``trust`` or more are known, and patterns before ``support`` known ones are scored.
     """
     edges = contexts.groupBy("pattern", "identifier").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
-    supported = checkpointed(edges.groupBy("pattern").agg(F.sum(F.col("seed").cast("int")).alias("seeds"))
-                             .where(F.col("seeds") >= support).select("pattern"))
-    misses = checkpointed(ordinary_followers(docs, supported))
-    edges = checkpointed(edges.join(supported, "pattern", "left_semi"))
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
+    often = edges.groupBy("pattern").count().where(F.col("count") >= support)
+    edges = checkpointed(edges.join(often, "pattern", "left_semi"))  # no other can ever have support
+    scored, misses = edges.withColumn("score", F.col("seed").cast("double")), None
     for turn in range(rounds):
-        patterns = (scored.groupBy("pattern").agg(F.sum(F.col("score") * F.col("times")).alias("good"), F.sum("times").alias("times"))
-                    .join(misses, "pattern", "left")
-                    .select("pattern", (F.col("good") / (F.col("times") + F.coalesce("misses", F.lit(0)))).alias("pattern_score")))
+        supported = checkpointed(
+            scored.groupBy("pattern").agg(F.sum(F.col("score") * F.col("times")).alias("good"), F.sum("times").alias("times"),
+                                          F.count_if(F.col("score") >= trust).alias("known")).where(F.col("known") >= support))
+        new = supported.select("pattern") if misses is None else supported.join(misses, "pattern", "left_anti").select("pattern")
+        if misses is None or not new.isEmpty():
+            counted = checkpointed(new.join(ordinary_followers(docs, new), "pattern", "left").select("pattern", F.coalesce("misses", F.lit(0)).alias("misses")))
+            misses = counted if misses is None else misses.union(counted)
+        patterns = supported.join(misses, "pattern").select("pattern", (F.col("good") / (F.col("times") + F.col("misses"))).alias("pattern_score"))
         if turn < rounds - 1:
-            known = (edges.join(patterns, "pattern").groupBy("identifier").agg(F.max("pattern_score").alias("known")))
+            known = edges.join(patterns, "pattern").groupBy("identifier").agg(F.max("pattern_score").alias("known"))
             scored = edges.join(known, "identifier", "left").withColumn(
                 "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("known", F.lit(0.0))))
     return patterns.where(F.col("pattern_score") >= trust).select("pattern")
