@@ -6,7 +6,9 @@ All texts, credentials and personal data here are invented for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+import struct
 import zlib
 from collections import Counter
 
@@ -104,6 +106,19 @@ def test_keys_of_a_learned_format_are_found_behind_any_name(spark, form):
     assert model.spans("an-ordinary_name=with-words-only and 2024-01-01 " + "-" * 5000 + "1a", []) == []
 
 
+@pytest.mark.parametrize("letters", ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"])
+def test_keys_of_letters_or_digits_alone_are_told_from_words(spark, letters):
+    pick = random.Random(15)
+    made = ["".join(pick.choices(letters, k=16)) for _ in range(310)]  # made-up keys
+    words = ("international responsibility organisations notwithstanding industrialisation characterisation misunderstanding "
+             "transformations straightforward advantageously 20240131 1234567890 20231224 5550100").split()
+    words = " ".join(form for w in words for form in (w, w.capitalize(), w.upper()))
+    rows = [(f"token={m} {words}",) for m in made[:300]]
+    model = secrets.fit_format(spark.createDataFrame(rows, "text string"))
+    found = [model.spans(f"see {key} or other_name={key}.", []) for key in made[300:]]
+    assert sum(f == [(4, 3, 20), (35, 3, 51)] for f in found) >= 8 and model.spans(words + " constitutionally Representatives", []) == []
+
+
 def test_likely_parts_equal_exhaustive_search():
     pick = random.Random(12)
     model = automata.infer(["".join(pick.choices("ab1-", k=pick.randint(3, 9))) for _ in range(200)])
@@ -132,6 +147,16 @@ def test_contexts_of_known_identifiers_find_unknown_ones(spark):
     assert found[9] == "context:11:23" and found[10] == found[11] == "" and found[0].startswith("email:11:")
 
 
+def test_identifiers_found_by_context_induce_new_patterns(spark):
+    """Made up: case numbers stand behind known contacts' words, then lead to words that no address follows."""
+    rows = [f"my contact u{i}@mail.example.com" for i in range(9)]
+    rows += [f"my contact CASE-{i}0417" for i in range(4)] + [f"regarding file CASE-{i}0417 today" for i in range(4)]
+    rows += ["regarding file CASE-90555 today", "another thing CASE-90666 today"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal.find_personal(docs).collect()}
+    assert found[17] == "context:15:25" and found[13] == "context:15:25" and found[18] == ""
+
+
 def test_patterns_are_scored_by_all_that_follows_them(spark):
     many = " ".join(f"my contact u{{0}}x{k}@mail.example.com" for k in range(4))  # made-up lists of addresses
     rows = [(i, many.format(i)) for i in range(3)] + [(3, "my contact AB-99-1234-X now")]
@@ -217,6 +242,40 @@ def test_pieces_equal_the_sentencepiece_library():
     assert [i.tolist() for i in ids] == truth.encode(texts) and [codec.decode(i) for i in ids] == texts
 
 
+def _message(*fields: tuple[int, int | float | bytes]) -> bytes:
+    """A protocol buffer message of (number, value) fields."""
+    def varint(n: int) -> bytes:
+        return bytes([n & 127 | 128]) + varint(n >> 7) if n > 127 else bytes([n])
+
+    def encoded(number, value):
+        if isinstance(value, int):
+            return varint(number * 8) + varint(value)
+        if isinstance(value, float):
+            return varint(number * 8 + 5) + struct.pack("<f", value)
+        return varint(number * 8 + 2) + varint(len(value)) + value
+
+    return b"".join(encoded(*field) for field in fields)
+
+
+@pytest.mark.parametrize("fallback", [True, False])
+@pytest.mark.parametrize("kind", [1, 2])
+def test_pieces_of_other_models_equal_the_library(kind, fallback):
+    """Unigram and BPE models with a symbol of their own, made from the pieces of the supplied one."""
+    supplied = sentence_pieces.PieceModel.parse(tokenizer_file("piece_bpe_32k.model")).pieces
+    pieces = [(p, -math.log(i + 1.5) if kind == 1 and t == 1 else s, t) for i, (p, s, t) in enumerate(supplied)
+              if fallback or t != 6 and not set(p) & set("é日")] + [("<sep>", 0.0, 4)]
+    data = _message(*((1, _message((1, p.encode()), (2, float(s)), (3, t))) for p, s, t in pieces),
+                    (2, _message((3, kind), (35, int(fallback)))), (3, _message((3, 1), (4, 1), (5, 1))))
+    codec, truth = sentence_pieces.PieceCodec(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+    pick = random.Random(3)
+    texts = ["".join(pick.choices("abcdeinorst é☃日.\0", k=40)) for _ in range(400)]
+    texts += ["", "\0", "<s> a<sep><sep> <0x41> <unk>", "the cat, the hat. " * 50]
+    different = [(ids.tolist(), expected) for ids, expected in zip(codec.encode(texts), truth.encode(texts)) if ids.tolist() != expected]
+    assert len(different) <= (8 if kind == 1 else 0)
+    for ids, expected in different:  # as likely
+        assert math.isclose(sum(map(truth.get_score, ids)), sum(map(truth.get_score, expected)), rel_tol=1e-5)
+
+
 def test_shards_are_even_and_the_curve_is_continuous(odd):
     size = 1 << hilbert.BITS
     cells = sorted(((hilbert.curve_index((x, y, z)), (x, y, z)) for x in range(size) for y in range(size) for z in range(size)))
