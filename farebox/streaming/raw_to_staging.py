@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.operators.conform import stage_rows
 from farebox.schemas import ServiceSpec
 from farebox.sources import manifest as mf
+from farebox.sources import tables
 
 
 def raw_stream(spark: SparkSession, raw_root: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
@@ -28,27 +29,31 @@ def with_partitions(schema: T.StructType) -> T.StructType:
                                   T.StructField("src_month", T.IntegerType())])
 
 
-def start_raw_to_staging(spark: SparkSession, raw_root: str, raw_schema: T.StructType,
-                         manifest: DataFrame, spec: ServiceSpec, years, sink: str,
-                         checkpoint: str, max_files: int = 1) -> tuple[StreamingQuery, DataFrame]:
-    """Stage a service's raw files as they arrive and append them to ``sink`` (Parquet).
+def start_raw_to_staging(spark: SparkSession, raw_root: str, raw_schema: T.StructType, spec: ServiceSpec,
+                         sink: str, checkpoint: str, max_files: int = 1) -> StreamingQuery:
+    """Conform a service's raw files as they arrive and append them to ``sink`` (Parquet, a folder for each month).
 
-    Rows of bad months (missing, not Parquet, lacking a declared column) are dropped
-    by a broadcast join with the month status; the status itself is returned as the
-    report of skipped months. The file sink commits each micro-batch exactly once,
-    so a restart from ``checkpoint`` resumes after the last committed file.
+    The file sink commits each micro-batch exactly once, so a restart from ``checkpoint``
+    resumes after the last committed file. Files of every month are kept: a file may land before
+    the manifest lists it, and :func:`read_streamed_staging` decides which months count.
     Runs with an available-now trigger: it processes what has landed, then stops.
     """
-    status = mf.month_status(manifest, [spec.name], list(years))
-    good = status.where(F.col("status") == "loaded").select(
-        F.col("year").alias("__y"), F.col("month").alias("__m"))
     rows = raw_stream(spark, raw_root, with_partitions(raw_schema), max_files).drop("service")
-    rows = rows.join(F.broadcast(good), (F.col("src_year") == F.col("__y")) & (F.col("src_month") == F.col("__m")),
-                     "left_semi")
-    staged = stage_rows(rows, spec)
-    query = (staged.writeStream.format("parquet")
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start(sink))
-    return query, status.where(F.col("status") == "failed")
+    return (stage_rows(rows, spec).writeStream.format("parquet")
+            .partitionBy("src_year", "src_month")
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(sink))
+
+
+def read_streamed_staging(spark: SparkSession, sink: str, manifest: DataFrame, spec: ServiceSpec, years, report: str) -> DataFrame:
+    """The staged rows in ``sink`` of the months that ``manifest`` finds good; only their folders are read.
+
+    The outcome of each month, with the reason where it failed, replaces the table ``report``.
+    """
+    status = mf.month_status(manifest, [spec.name], list(years))
+    tables.replace_table(status, report)
+    good = [year * 100 + month for year, month in mf.good_months(mf.status_rows(status), spec.name)]
+    rows = spark.read.schema(spec.staging_schema).parquet(sink)
+    return rows.where((F.col("src_year") * 100 + F.col("src_month")).isin(good)).select(*spec.staging_columns)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.columns import conform_cast
 from farebox.jobs.common import sources, staged_both
@@ -13,8 +14,9 @@ from farebox.plans import loading
 from farebox.plans.staging import stage_service
 from farebox.plans.warehouse import new_warehouse
 from farebox.schemas import GREEN, YELLOW
-from farebox.sources import fs, tables
+from farebox.sources import feeds, fs, tables
 from farebox.streaming.fact_load import start_fact_load
+from farebox.streaming.raw_to_staging import read_streamed_staging, start_raw_to_staging
 
 
 def _rows(df):
@@ -75,3 +77,18 @@ def test_zoned_times_keep_both_passes_of_the_repeated_hour(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2022, 11, 6, 5, 30), dt.datetime(2022, 11, 6, 6, 30)]
+
+
+def test_file_that_lands_before_its_listing_is_staged_later(spark, sf_dir):
+    src, wh = sources(spark, sf_dir), new_warehouse(spark, "early-file")
+    feed = src.feed(GREEN).where("src_year = 2022 AND src_month <= 3")
+    places = [wh.table(name) for name in ("raw", "arrived", "ckpt", "report")]
+    feeds.land_raw(feed, places[0], "green")
+    unlisted = src.manifest.where("object_path NOT LIKE '%2022-02.parquet'")
+    want = staged_both(src).where("taxi_type = 'green' AND src_year = 2022 AND src_month <= 3").select(*GREEN.staging_columns)
+    for manifest, expected in ((unlisted, want.where("src_month <> 2")), (src.manifest, want)):
+        start_raw_to_staging(spark, places[0], feed.schema, GREEN, *places[1:3]).awaitTermination()
+        got = read_streamed_staging(spark, places[1], manifest, GREEN, (2022,), places[3])
+        assert _rows(got) == _rows(expected) and got.columns == GREEN.staging_columns
+        report = tables.read_table(spark, places[3], T.StructType.fromDDL("month int, status string, reason string"))
+        assert report.where("month = 2").collect() == [(2, "failed", "missing") if manifest is unlisted else (2, "loaded", None)]
