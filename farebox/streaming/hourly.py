@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.sources import tables
 from farebox.sources.dimensions import ZONE_BROADCAST_ROWS, bounded_broadcast
 
+#: Partitions of the state. It has a row for each hour (and borough), however many trips there are,
+#: and every partition writes files of its own in each micro-batch.
+STATE_PARTITIONS = 4
+
+
+@contextmanager
+def _small_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in few partitions; the session's setting stays as it was."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
 
 def staged_stream(spark: SparkSession, staged_root: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(staged_root)
@@ -37,8 +56,9 @@ def start_hourly_pickups(spark: SparkSession, staged_root: str, schema: T.Struct
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.replace_table(batch, table)
 
-    return (agg.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with _small_state(spark):
+        return (agg.writeStream.outputMode("complete").foreachBatch(publish)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_windowed_counts(spark: SparkSession, staged_root: str, schema: T.StructType, sink: str,
@@ -70,8 +90,9 @@ def start_windowed_counts(spark: SparkSession, staged_root: str, schema: T.Struc
                .agg(F.count(F.lit(1)).alias("pickups"))
                .select(wall(F.col("window.start")).alias("window_start"),
                        wall(F.col("window.end")).alias("window_end"), "pickups"))
-    return (agg.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+    with _small_state(spark):
+        return (agg.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
 
 
 def end_input(spark: SparkSession, folder: str, schema: T.StructType) -> None:
