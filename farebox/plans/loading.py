@@ -11,13 +11,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.columns import month_start
 from farebox.operators.conform import project_fact, union_services
-from farebox.operators.delta import new_trips
+from farebox.operators.delta import BROADCAST_KEYS, new_trips
 from farebox.plans.staging import read_staging
 from farebox.plans.warehouse import Warehouse
 from farebox.schemas import FACT_PARTITIONS, FACT_SCHEMA, FACT_STORED_SCHEMA, GREEN, INT, YELLOW
@@ -34,6 +34,11 @@ def production_delta(green: DataFrame, yellow: DataFrame, existing: DataFrame,
     return new_trips(batch, existing)
 
 
+def on_time() -> Column:
+    """Whether a stored row is of the month that its file is for, as nearly all are. Staging holds these together."""
+    return F.col("pickup_month").eqNullSafe(F.col("source_month"))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Fact-shaped rows with their source columns, as the fact table stores them."""
     return (rows.withColumns({"source_month": F.make_date(*SOURCE, F.lit(1)), "pickup_month": month_start("pickup_datetime")})
@@ -103,7 +108,8 @@ def staged_batch(spark: SparkSession, wh: Warehouse, start, end) -> DataFrame:
     return union_services(project_fact(green, GREEN, SOURCE), project_fact(yellow, YELLOW, SOURCE), keep=SOURCE)
 
 
-def unknown_trips(spark: SparkSession, wh: Warehouse, batch: DataFrame, ignore: str | None = None) -> DataFrame:
+def unknown_trips(spark: SparkSession, wh: Warehouse, batch: DataFrame, ignore: str | None = None,
+                  broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Rows of ``batch`` whose key the fact does not hold, read from as few partitions as possible.
 
     ``ignore``: loads whose names begin with this do not count as part of the fact.
@@ -112,8 +118,35 @@ def unknown_trips(spark: SparkSession, wh: Warehouse, batch: DataFrame, ignore:
     folders = months.among(ledger.folders(spark, wh.fact))
     if ignore is not None:
         folders = [f for f in folders if not f.startswith(f"{ledger.LOAD}={ignore}")]
-    known = ledger.read(spark, wh.fact, FACT_STORED_SCHEMA, folders)
-    return new_trips(batch, known, batch_rows=months.rows)
+    if not folders:
+        return batch
+    if months.rows > broadcast_keys:
+        return _unknown_by_file(spark, wh, batch, folders, broadcast_keys)
+    return new_trips(batch, ledger.read(spark, wh.fact, FACT_STORED_SCHEMA, folders), batch_rows=months.rows)
+
+
+def _unknown_by_file(spark: SparkSession, wh: Warehouse, batch: DataFrame, folders: list[str], broadcast_keys: int) -> DataFrame:
+    """:func:`unknown_trips` for a large batch, whose rows stay where they are while keys alone are compared.
+
+    Source months that the fact knows whole, or not at all, need no further look. In the others
+    the known keys are mostly the few trips that were sent again, and so are broadcast. If they
+    are more than ``broadcast_keys``, the rows of these months are shuffled.
+    """
+    file = F.col("src_year") * 100 + F.col("src_month")
+    known = ledger.read(spark, wh.fact, FACT_STORED_SCHEMA, folders).select("code_trip")
+    marked = known.distinct().withColumn("_known", F.lit(1)).hint("merge")
+    counts = (batch.select("code_trip", file.alias("_file")).join(marked, "code_trip", "left")
+              .groupBy("_file").agg(F.count(F.lit(1)).alias("rows"), F.count("_known").alias("known")).collect())
+    new = [r["_file"] for r in counts if r["known"] == 0]
+    partly = {r["_file"]: r["known"] for r in counts if 0 < r["known"] < r["rows"]}
+    if not partly:
+        return batch.where(file.isin(new))
+    mixed = batch.where(file.isin(*partly))
+    known = ledger.read(spark, wh.fact, FACT_STORED_SCHEMA, key_months(mixed).among(folders)).select("code_trip").hint("merge")
+    if sum(partly.values()) > broadcast_keys:
+        return batch.where(file.isin(new)).unionByName(mixed.join(known, "code_trip", "left_anti"))
+    again = mixed.select("code_trip").join(known, "code_trip", "left_semi").distinct()
+    return batch.where(file.isin(*new, *partly)).join(F.broadcast(again), "code_trip", "left_anti")
 
 
 def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
@@ -137,11 +170,11 @@ def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
             return LoadResult(load_id, skipped=True)
         delta = unknown_trips(spark, wh, staged_batch(spark, wh, start, end))
         replaced = ledger.folders(spark, wh.fact) if mode == "replace" else ()
-        return LoadResult(load_id, ledger.write(stored(delta), wh.fact, load_id, FACT_PARTITIONS, replaced))
+        return LoadResult(load_id, ledger.write(stored(delta), wh.fact, load_id, FACT_PARTITIONS, replaced, on_time()))
 
     pending = f"{wh.loads}/{load_id}"
     if not tables.table_exists(spark, pending):
-        tables.replace_table(unknown_trips(spark, wh, staged_batch(spark, wh, start, end)), pending, partition_by=SOURCE)
+        tables.replace_table(unknown_trips(spark, wh, staged_batch(spark, wh, start, end)), pending, partition_by=SOURCE, rebalance=False)
     snap = tables.current_snapshot(spark, pending)
     done = ledger.loads(spark, wh.fact)
     schema = T.StructType([*FACT_SCHEMA.fields, *(T.StructField(c, INT) for c in SOURCE)])
@@ -153,7 +186,7 @@ def load_fact(spark: SparkSession, wh: Warehouse, load_id: str, start, end,
         if max_units is not None and len(result.units_done) >= max_units:
             return result
         rows = spark.read.schema(schema).option("basePath", snap).parquet(f"{snap}/{unit}")
-        result.appended += ledger.write(stored(rows), wh.fact, name, FACT_PARTITIONS)
+        result.appended += ledger.write(stored(rows), wh.fact, name, FACT_PARTITIONS, together=on_time())
         result.units_done.append(unit)
     result.finished, result.skipped = True, not result.units_done
     return result

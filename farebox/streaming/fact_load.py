@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators.conform import project_fact
-from farebox.plans.loading import SOURCE, stored, unknown_trips
+from farebox.plans.loading import SOURCE, on_time, stored, unknown_trips
 from farebox.plans.warehouse import Warehouse
 from farebox.schemas import FACT_PARTITIONS, SERVICES
 from farebox.sources import ledger
@@ -30,7 +30,7 @@ def _load_batch(wh: Warehouse, stream: str):
                                & (F.col("taxi_type") == tag))
             # Keys that earlier files of the same month brought don't count as seen.
             delta = unknown_trips(spark, wh, project_fact(unit, SERVICES[tag], SOURCE), ignore=name)
-            ledger.write(stored(delta), wh.fact, f"{name}{batch_id}", FACT_PARTITIONS)
+            ledger.write(stored(delta), wh.fact, f"{name}{batch_id}", FACT_PARTITIONS, together=on_time())
     return run
 
 

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import pipeline as pl
-from farebox.plans.loading import Batch, run_loads
+from farebox.plans.loading import Batch, on_time, run_loads, staged_batch, stored, unknown_trips
 from farebox.plans.staging import NoGoodMonth, read_staging, stage_service
 from farebox.plans.warehouse import Sources, Warehouse
-from farebox.schemas import FACT_SCHEMA, GREEN, MANIFEST_SCHEMA, YELLOW
-from farebox.sources import tables
+from farebox.schemas import FACT_PARTITIONS, FACT_SCHEMA, GREEN, MANIFEST_SCHEMA, YELLOW
+from farebox.sources import ledger, tables
 
 from test_keys_and_conform import GREEN_RAW, YELLOW_RAW, frame, green_row, yellow_row
 
@@ -178,3 +178,20 @@ def test_dimensions_rebuild_is_idempotent(spark, feeds, wh):
     pl.build_dimensions(spark, wh, feeds.zones)
     sizes = {r["dimension"]: r["rows"] for r in pl.build_dimensions(spark, wh, feeds.zones).collect()}
     assert sizes == {"vendor": 4, "payment": 7, "rate_code": 7, "store_fwd_flag": 2, "location": 1}
+
+
+def test_large_batches_are_compared_by_key_and_load_the_same(spark, feeds, wh):
+    _load_all(spark, feeds, wh)
+    for spec in (GREEN, YELLOW):
+        stage_service(feeds.feed(spec), feeds.manifest, spec, [2022], wh.staging(spec.name))
+    other = Warehouse(tempfile.mkdtemp(prefix="farebox-wh-"))
+    january, both = staged_batch(spark, wh, (2022, 1), (2022, 1)), staged_batch(spark, wh, (2022, 1), (2022, 2))
+    ledger.write(stored(january), other.fact, "a", FACT_PARTITIONS, together=on_time())
+    want = sorted(r["code_trip"] for r in unknown_trips(spark, other, both).collect())
+    assert len(want) == 3
+    for few in (0, 2):  # the trip that was sent again is shuffled, then broadcast
+        new = unknown_trips(spark, other, both, broadcast_keys=few)
+        assert sorted(r["code_trip"] for r in new.collect()) == want
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "fare_amount" not in "".join(line for line in plan.split("\n") if "Exchange" in line)
+    assert unknown_trips(spark, wh, both, broadcast_keys=0).isEmpty()
