@@ -6,14 +6,14 @@ folders that hold one of these keys, and shows at once or not at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.columns import month_start
 from farebox.operators.conform import project_fact
-from farebox.operators.delta import latest_by_key
-from farebox.plans.loading import SOURCE, key_months, staged_batch, stored
+from farebox.operators.delta import BROADCAST_KEYS, latest_by_key
+from farebox.plans.loading import SOURCE, key_months, on_time, staged_batch, stored
 from farebox.plans.staging import read_staging
 from farebox.plans.warehouse import Warehouse
 from farebox.schemas import FACT_PARTITIONS, FACT_STORED_SCHEMA, HISTORY_STORED_SCHEMA, ServiceSpec
@@ -23,22 +23,27 @@ KEY = "code_trip"
 
 
 def replace_keys(table: str, schema: T.StructType, load: str, keys: DataFrame, rows: DataFrame,
-                 held: DataFrame | None = None) -> int:
+                 held: DataFrame | None = None, together: Column | None = None) -> int:
     """Put ``rows`` in place of all rows of ``table`` whose trip key is among ``keys``.
 
     ``keys``: fact-shaped rows; ``held``: the table's rows with these keys, if the caller has
     them. Only the folders that hold such a row are read whole and written again, as part of
-    ``load``; there is at most one for each load, service and month. Returns the rows written.
+    ``load``; there is at most one for each load, service and month. If few rows go, their keys are
+    broadcast, so that those that stay are not shuffled. ``together`` is as in :func:`ledger.write`.
+    Returns the rows written.
     """
     spark = keys.sparkSession
     held = rows_with_keys(spark, table, schema, keys) if held is None else held
     month = F.coalesce(F.col("pickup_month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
     folder = F.concat(F.lit(f"{ledger.LOAD}="), ledger.LOAD, F.lit("/taxi_type="), "taxi_type", F.lit("/pickup_month="), month)
-    touched = [row[0] for row in held.select(folder).distinct().collect()]
+    found = held.groupBy(folder.alias("folder")).count().collect()
+    touched = [row["folder"] for row in found]
     if touched:
-        stay = ledger.read(spark, table, schema, touched).join(keys.select(KEY), KEY, "left_anti")
+        few = sum(row["count"] for row in found) <= BROADCAST_KEYS
+        gone = F.broadcast(held.select(KEY).distinct()) if few else keys.select(KEY)
+        stay = ledger.read(spark, table, schema, touched).join(gone, KEY, "left_anti")
         rows = stay.select(*schema.fieldNames()).unionByName(rows)
-    return ledger.write(rows, table, load, FACT_PARTITIONS, touched)
+    return ledger.write(rows, table, load, FACT_PARTITIONS, touched, together)
 
 
 def rows_with_keys(spark: SparkSession, table: str, schema: T.StructType, keys: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def merge_months(spark: SparkSession, wh: Warehouse, table: str, load: str, star
     newer = held.where(F.col("source_month") > F.make_date(*map(F.lit, (*end, 1))))
     if not newer.isEmpty():
         batch, held = batch.join(newer.select(KEY), KEY, "left_anti"), None
-    return replace_keys(table, FACT_STORED_SCHEMA, load, batch, batch, held)
+    return replace_keys(table, FACT_STORED_SCHEMA, load, batch, batch, held, on_time() if start == end else None)
 
 
 def restate_month(spark: SparkSession, wh: Warehouse, spec: ServiceSpec, month: tuple[int, int], staged: DataFrame, load: str) -> int:

@@ -187,3 +187,21 @@ def test_stored_fact_keeps_source_months(spark, wh):
     _load_months(spark, wh)
     months = ledger.read(spark, wh.fact, FACT_STORED_SCHEMA).groupBy("source_month").count().collect()
     assert {r["source_month"].month: r["count"] for r in months} == {5: 5, 6: 1, 7: 1}
+
+
+def test_merge_does_not_shuffle_the_trips_that_stay(spark, wh, monkeypatch):
+    changes.merge_months(spark, wh, wh.fact, "m5", (2022, 5), (2022, 5))
+    plans, write = [], ledger.write
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *rest)
+    monkeypatch.setattr(ledger, "write", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        changes.merge_months(spark, wh, wh.fact, "m6", (2022, 6), (2022, 6))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    anti = [line for line in plans[0].split("\n") if "LeftAnti" in line]
+    assert anti and all("BroadcastHashJoin" in line for line in anti)
+    assert _fares(wh.read_fact(spark)) == [11.0, 20.0, 31.0, 40.0, 50.0]

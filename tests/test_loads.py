@@ -189,9 +189,13 @@ def test_large_batches_are_compared_by_key_and_load_the_same(spark, feeds, wh):
     ledger.write(stored(january), other.fact, "a", FACT_PARTITIONS, together=on_time())
     want = sorted(r["code_trip"] for r in unknown_trips(spark, other, both).collect())
     assert len(want) == 3
-    for few in (0, 2):  # the trip that was sent again is shuffled, then broadcast
-        new = unknown_trips(spark, other, both, broadcast_keys=few)
-        assert sorted(r["code_trip"] for r in new.collect()) == want
-    plan = new._jdf.queryExecution().executedPlan().toString()
-    assert "fare_amount" not in "".join(line for line in plan.split("\n") if "Exchange" in line)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for few in (0, 2):  # the trip that was sent again is shuffled, then broadcast
+            new = unknown_trips(spark, other, both, broadcast_keys=few)
+            assert sorted(r["code_trip"] for r in new.collect()) == want
+        anti = [line for line in new._jdf.queryExecution().executedPlan().toString().split("\n") if "LeftAnti" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert anti and all("BroadcastHashJoin" in line for line in anti)
     assert unknown_trips(spark, wh, both, broadcast_keys=0).isEmpty()
