@@ -13,7 +13,7 @@ from farebox.plans.loading import Batch, on_time, run_loads, staged_batch, store
 from farebox.plans.staging import NoGoodMonth, read_staging, stage_service
 from farebox.plans.warehouse import Sources, Warehouse
 from farebox.schemas import FACT_PARTITIONS, FACT_SCHEMA, GREEN, MANIFEST_SCHEMA, YELLOW
-from farebox.sources import ledger, tables
+from farebox.sources import fs, ledger, tables
 
 from test_keys_and_conform import GREEN_RAW, YELLOW_RAW, frame, green_row, yellow_row
 
@@ -68,6 +68,13 @@ def wh():
     return Warehouse(tempfile.mkdtemp(prefix="farebox-wh-"))
 
 
+def test_staging_leaves_rows_in_the_parts_of_the_feed(spark, feeds, wh):
+    january = feeds.green.where("src_month = 1").crossJoin(spark.range(20)).drop("id").repartition(3)
+    stage_service(january, feeds.manifest, GREEN, [2022], wh.staging("green"))
+    assert fs.count_data_files(spark, tables.current_snapshot(spark, wh.staging("green"))) == 3
+    assert read_staging(spark, wh.staging("green"), GREEN).count() == 60
+
+
 def test_stage_skips_and_reports_bad_months(spark, feeds, wh):
     res = stage_service(feeds.green, feeds.manifest, GREEN, [2022], wh.staging("green"))
     report = {(r["month"]): (r["status"], r["reason"], r["rows_loaded"]) for r in res.report.collect()}
