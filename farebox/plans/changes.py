@@ -23,13 +23,14 @@ KEY = "code_trip"
 
 
 def replace_keys(table: str, schema: T.StructType, load: str, keys: DataFrame, rows: DataFrame,
-                 held: DataFrame | None = None, together: Column | None = None) -> int:
+                 held: DataFrame | None = None, together: Column | None = None, broadcast_keys: int = BROADCAST_KEYS) -> int:
     """Put ``rows`` in place of all rows of ``table`` whose trip key is among ``keys``.
 
     ``keys``: fact-shaped rows; ``held``: the table's rows with these keys, if the caller has
     them. Only the folders that hold such a row are read whole and written again, as part of
-    ``load``; there is at most one for each load, service and month. If few rows go, their keys are
-    broadcast, so that those that stay are not shuffled. ``together`` is as in :func:`ledger.write`.
+    ``load``; there is at most one for each load, service and month. If at most ``broadcast_keys`` rows
+    go, their keys are broadcast, so that those that stay are not shuffled. ``together`` is as in
+    :func:`ledger.write`.
     Returns the rows written.
     """
     spark = keys.sparkSession
@@ -39,17 +40,24 @@ def replace_keys(table: str, schema: T.StructType, load: str, keys: DataFrame, r
     found = held.groupBy(folder.alias("folder")).count().collect()
     touched = [row["folder"] for row in found]
     if touched:
-        few = sum(row["count"] for row in found) <= BROADCAST_KEYS
+        few = sum(row["count"] for row in found) <= broadcast_keys
         gone = F.broadcast(held.select(KEY).distinct()) if few else keys.select(KEY)
-        stay = ledger.read(spark, table, schema, touched).join(gone, KEY, "left_anti")
-        rows = stay.select(*schema.fieldNames()).unionByName(rows)
+        stay = ledger.read(spark, table, schema, touched).join(gone, KEY, "left_anti").select(*schema.fieldNames(), *[ledger.LOAD] * few)
+        rows = stay.unionByName(rows, allowMissingColumns=True)
+        if few:  # those with a load still lie in its partitions
+            there = F.col(ledger.LOAD).isNotNull()
+            together = there if together is None else there | together
     return ledger.write(rows, table, load, FACT_PARTITIONS, touched, together)
 
 
-def rows_with_keys(spark: SparkSession, table: str, schema: T.StructType, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that share a trip key with ``keys``, from the partitions that can hold one."""
-    folders = key_months(keys).among(ledger.folders(spark, table))
-    return ledger.read(spark, table, schema, folders).join(keys.select(KEY), KEY, "left_semi")
+def rows_with_keys(spark: SparkSession, table: str, schema: T.StructType, keys: DataFrame, broadcast_keys: int = 0) -> DataFrame:
+    """The rows of ``table`` that share a trip key with ``keys``, from the partitions that can hold one.
+
+    Up to ``broadcast_keys`` keys are broadcast, so that the table is not shuffled.
+    """
+    months = key_months(keys)
+    wanted = F.broadcast(keys.select(KEY)) if months.rows <= broadcast_keys else keys.select(KEY)
+    return ledger.read(spark, table, schema, months.among(ledger.folders(spark, table))).join(wanted, KEY, "left_semi")
 
 
 def merge_months(spark: SparkSession, wh: Warehouse, table: str, load: str, start, end) -> int:

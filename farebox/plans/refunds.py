@@ -15,6 +15,9 @@ MONEY = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "impro
          "congestion_surcharge", "airport_fee", "total_amount")
 #: Equal rows that one step of writing them out again holds at once.
 _AT_ONCE = 10_000
+#: Keys of up to this many refunds are broadcast (some 100 MB, and 500 MB in the memory of an executor). It happens once for
+#: each settlement, so there can be more of them than in a load, and the trips of the fact stay where they are.
+BROADCAST_REFUNDS = 10_000_000
 
 
 def _is_refund() -> Column:
@@ -75,5 +78,5 @@ def settle_refunds(spark: SparkSession, wh: Warehouse, refunds: DataFrame, load:
         return 0
     known = wh.read_fact(spark).where(_is_refund())
     keys = refunds.select(*FACT_COLUMNS).unionByName(known)
-    held = rows_with_keys(spark, wh.fact, FACT_STORED_SCHEMA, keys)
-    return replace_keys(wh.fact, FACT_STORED_SCHEMA, load, keys, unsettled(held, refunds), held)
+    held = rows_with_keys(spark, wh.fact, FACT_STORED_SCHEMA, keys, BROADCAST_REFUNDS)
+    return replace_keys(wh.fact, FACT_STORED_SCHEMA, load, keys, unsettled(held, refunds), held, broadcast_keys=BROADCAST_REFUNDS)

@@ -63,3 +63,21 @@ def test_many_equal_trips_are_counted(spark):
     held = _fact(spark, [(1, 1.0, 9.0, 5)]).crossJoin(spark.range(25_000)).drop("id")
     left = refunds.unsettled(held, _fact(spark, [(1, -1.0, -9.0, 6)] * 3).select(*FACT_COLUMNS))
     assert left.count() == 24_997
+
+
+def test_trips_without_a_refund_are_not_shuffled(spark, monkeypatch):
+    wh, written, write = new_warehouse(spark, "refunds"), [], ledger.write
+    write(_fact(spark, [(k, 1.0, 9.0, 5) for k in range(50)]), wh.fact, "first", FACT_PARTITIONS)
+
+    def noted(df, table, load, partitions, replaces, together):
+        written.append((df._jdf.queryExecution().executedPlan().toString(), df.where(together).count()))
+        return write(df, table, load, partitions, replaces, together)
+    monkeypatch.setattr(ledger, "write", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        refunds.settle_refunds(spark, wh, _fact(spark, [(7, -1.0, -9.0, 6)]).select(*FACT_COLUMNS), "refunds")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    (plan, in_place), = written
+    assert "SortMergeJoin" not in plan and in_place == 49
+    assert wh.read_fact(spark).count() == 49
