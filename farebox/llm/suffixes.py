@@ -60,12 +60,19 @@ def repeated(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
         end = len(order) if end <= at else end
         bucket = order[at:end]
         at = end
+        begin = np.cumsum(np.diff(first[bucket], prepend=first[bucket[0]]) != 0).astype(np.uint64) << np.uint64(32)
         for step in range(PERIOD):
-            some = bucket[row[(starts[bucket] + step) % PERIOD] >= 0]
+            covered = row[(starts[bucket] + step) % PERIOD] >= 0
+            some = bucket[covered]
             place = starts[some] + step
+            key = begin[covered] | ranks[row[place % PERIOD], place // PERIOD]
+            # Most suffixes differ here already; only the others are read to the end.
+            by = np.argsort(key)
+            same = np.diff(key[by]) == 0
+            tied = by[np.append(same, False) | np.insert(same, 0, False)] if len(by) else by
+            some, key = some[tied], key[tied]
             # The ranked bytes start after less than a period and end two periods before the end at most.
-            keys = (_words(data, starts[some] + length - PERIOD), _words(data, starts[some] + length - 2 * PERIOD),
-                    ranks[row[place % PERIOD], place // PERIOD], first[some])
+            keys = (_words(data, starts[some] + length - PERIOD), _words(data, starts[some] + length - 2 * PERIOD), key)
             by = np.lexsort(keys)
             same = np.logical_and.reduce([k[by[1:]] == k[by[:-1]] for k in keys])
             found[some[by[1:][same]]] = True

@@ -299,6 +299,13 @@ def test_suffix_sorting_equals_counting():
         assert (suffixes.repeated(data, starts, length) == [seen[raw[i:i + length]] > 1 for i in starts]).all()
 
 
+def test_only_suffixes_that_agree_so_far_are_read_to_the_end(monkeypatch):
+    read, sort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: read.append(len(keys[0])) or sort(keys))
+    data = np.random.default_rng(0).integers(97, 99, 3000).astype(np.uint8)  # short runs repeat, long ones don't
+    assert not suffixes.repeated(data, np.arange(2801), 200).any() and sum(read) == 0
+
+
 @pytest.mark.parametrize("crowded", [1, passages.CROWDED])
 def test_passages_equal_brute_force(odd, crowded):
     texts = [(r["text"] or "").encode() for r in odd.collect()]
