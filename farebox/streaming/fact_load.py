@@ -17,20 +17,29 @@ from farebox.sources import ledger
 
 
 def _load_batch(wh: Warehouse, stream: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def load(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         units = sorted((r["src_year"], r["src_month"], r["taxi_type"])
-                       for r in batch.select("src_year", "src_month", "taxi_type").distinct().collect())
+                       for r in rows.select("src_year", "src_month", "taxi_type").distinct().collect())
         # green before yellow within a month; a batch holds at most a few files' units
         for year, month, tag in sorted(units, key=lambda u: (u[0], u[1], u[2] != "green")):
             name = f"{stream}-{year}-{month:02d}-{tag}."
             if ledger.committed(spark, wh.fact, f"{name}{batch_id}"):
                 continue
-            unit = batch.where((F.col("src_year") == year) & (F.col("src_month") == month)
-                               & (F.col("taxi_type") == tag))
+            unit = rows.where((F.col("src_year") == year) & (F.col("src_month") == month)
+                              & (F.col("taxi_type") == tag))
             # Keys that earlier files of the same month brought don't count as seen.
             delta = unknown_trips(spark, wh, project_fact(unit, SERVICES[tag], SOURCE), ignore=name)
             ledger.write(stored(delta), wh.fact, f"{name}{batch_id}", FACT_PARTITIONS, together=on_time())
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # One task often reads a whole file, and a load passes over the rows several times. So the
+        # file is read once, and its rows are dealt to all tasks.
+        rows = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "code_trip").persist()
+        try:
+            load(rows, batch_id)
+        finally:
+            rows.unpersist()
     return run
 
 

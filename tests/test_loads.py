@@ -14,6 +14,7 @@ from farebox.plans.staging import NoGoodMonth, read_staging, stage_service
 from farebox.plans.warehouse import Sources, Warehouse
 from farebox.schemas import FACT_PARTITIONS, FACT_SCHEMA, GREEN, MANIFEST_SCHEMA, YELLOW
 from farebox.sources import fs, ledger, tables
+from farebox.streaming.fact_load import _load_batch
 
 from test_keys_and_conform import GREEN_RAW, YELLOW_RAW, frame, green_row, yellow_row
 
@@ -206,3 +207,16 @@ def test_large_batches_are_compared_by_key_and_load_the_same(spark, feeds, wh):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert anti and all("BroadcastHashJoin" in line for line in anti)
     assert unknown_trips(spark, wh, both, broadcast_keys=0).isEmpty()
+
+
+def test_stream_reads_an_arriving_file_once(spark, feeds, wh):
+    stage_service(feeds.green, feeds.manifest, GREEN, [2022], wh.staging("green"))
+    file = read_staging(spark, wh.staging("green"), GREEN).where("src_month = 1")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(month):
+        read.add(1)
+        return month
+
+    _load_batch(wh, "stream")(file.withColumn("src_month", F.udf(seen, "int")("src_month")), 0)
+    assert wh.read_fact(spark).count() == file.count() == read.value == 3
