@@ -49,6 +49,22 @@ def latest_by_key(rows: DataFrame, key: str = "code_trip",
                   .drop("__order", "__best"))
 
 
+def latest_in_place(rows: DataFrame, key: str = "code_trip", order_cols: tuple[str, ...] = ("src_year", "src_month"),
+                    broadcast_keys: int = BROADCAST_KEYS) -> tuple[DataFrame, bool]:
+    """:func:`latest_by_key` for rows of which few have been replaced, and whether the rows stay where they are.
+
+    Only keys are shuffled, once, to find those with several source months. Up to ``broadcast_keys`` of
+    them are broadcast; if there are more, all rows are shuffled.
+    """
+    order = F.col(order_cols[0]) * F.lit(100) + F.col(order_cols[1])
+    months = rows.select(key, order.alias("__order")).groupBy(key).agg(F.min("__order").alias("__first"), F.max("__order").alias("__last"))
+    again = months.where("__first < __last").select(key, "__last").checkpoint()
+    if again.count() > broadcast_keys:
+        return latest_by_key(rows, key, order_cols), False
+    latest = rows.join(F.broadcast(again), key, "left").where(F.col("__last").isNull() | (order == F.col("__last")))
+    return latest.select(*rows.columns), True
+
+
 def merge_latest(current: DataFrame, batch: DataFrame, key: str = "code_trip") -> DataFrame:
     """Merge a batch into a keyed table so each key keeps its latest source month.
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.columns import month_start
 from farebox.operators.conform import project_fact
-from farebox.operators.delta import BROADCAST_KEYS, latest_by_key
+from farebox.operators.delta import BROADCAST_KEYS, latest_in_place
 from farebox.plans.loading import SOURCE, key_months, on_time, staged_batch, stored
 from farebox.plans.staging import read_staging
 from farebox.plans.warehouse import Warehouse
@@ -68,12 +68,15 @@ def merge_months(spark: SparkSession, wh: Warehouse, table: str, load: str, star
     """
     if ledger.committed(spark, table, load):
         return 0
-    batch = stored(latest_by_key(staged_batch(spark, wh, start, end)) if start != end else staged_batch(spark, wh, start, end))
+    batch, in_place = staged_batch(spark, wh, start, end), True
+    if start != end:
+        batch, in_place = latest_in_place(batch)
+    batch = stored(batch)
     held = rows_with_keys(spark, table, FACT_STORED_SCHEMA, batch)
     newer = held.where(F.col("source_month") > F.make_date(*map(F.lit, (*end, 1))))
     if not newer.isEmpty():
         batch, held = batch.join(newer.select(KEY), KEY, "left_anti"), None
-    return replace_keys(table, FACT_STORED_SCHEMA, load, batch, batch, held, on_time() if start == end else None)
+    return replace_keys(table, FACT_STORED_SCHEMA, load, batch, batch, held, on_time() if in_place else None)
 
 
 def restate_month(spark: SparkSession, wh: Warehouse, spec: ServiceSpec, month: tuple[int, int], staged: DataFrame, load: str) -> int:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.conform import add_trip_key
+from farebox.operators.delta import latest_in_place
 from farebox.plans import changes, key_index
 from farebox.plans.loading import key_months, load_fact, staged_batch
 from farebox.plans.warehouse import new_warehouse
@@ -205,3 +206,13 @@ def test_merge_does_not_shuffle_the_trips_that_stay(spark, wh, monkeypatch):
     anti = [line for line in plans[0].split("\n") if "LeftAnti" in line]
     assert anti and all("BroadcastHashJoin" in line for line in anti)
     assert _fares(wh.read_fact(spark)) == [11.0, 20.0, 31.0, 40.0, 50.0]
+
+
+def test_a_range_of_months_is_merged_without_moving_its_rows(spark, wh):
+    batch = staged_batch(spark, wh, (2022, 5), (2022, 7))
+    latest, in_place = latest_in_place(batch)
+    assert in_place and "hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString()
+    moved, in_place = latest_in_place(batch, broadcast_keys=0)
+    assert not in_place
+    changes.merge_months(spark, wh, wh.fact, "all", (2022, 5), (2022, 7))
+    assert _fares(latest) == _fares(moved) == _fares(wh.read_fact(spark)) == [12.0, 20.0, 31.0, 40.0, 51.0, 60.0]
