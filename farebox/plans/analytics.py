@@ -55,6 +55,9 @@ def zone_flow_rank(fact: DataFrame, zones: DataFrame, damping: float = 0.85, tol
 FARE_FEATURES = ("trip_distance", "minutes", "pickup_hour", "ratecodeid", "pickup_location_id",
                  "dropoff_location_id")
 
+#: Trips in a partition of the training set. A trip takes some 250 bytes there.
+TRAINING_ROWS = 500_000
+
 
 def _fare_rows(staged: DataFrame) -> DataFrame:
     df = staged.where(F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull()
@@ -69,12 +72,19 @@ def _fare_rows(staged: DataFrame) -> DataFrame:
         F.coalesce(F.col("DOLocationID"), F.lit(0)).cast("double").alias("dropoff_location_id"))
 
 
+def _in_even_parts(rows: DataFrame, size: int = TRAINING_ROWS) -> DataFrame:
+    """``rows`` in partitions of about ``size`` rows; up to ``size`` rows stay as they are."""
+    parts = -(-rows.count() // size)
+    return rows.repartition(parts) if parts > 1 else rows
+
+
 def fare_estimate_model(train_staged: DataFrame, score_staged: DataFrame) -> DataFrame:
     """Fit gradient-boosted trees on one period's trips and predict another's fares.
 
     Features: distance, duration (clipped to 0-240 minutes), pickup hour, rate code
     and both zone ids; training uses trips with a fare of 0-500 and a distance of
-    0-100 miles. Training and scoring are distributed MLlib stages.
+    0-100 miles. Training and scoring are distributed MLlib stages. Each round of training
+    reads the whole training set again, so its partitions are kept small.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
@@ -83,7 +93,7 @@ def fare_estimate_model(train_staged: DataFrame, score_staged: DataFrame) -> Dat
     assembler = VectorAssembler(inputCols=list(FARE_FEATURES), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare",
                        maxIter=40, maxDepth=6, maxBins=300, lossType="absolute", seed=7)
-    model = Pipeline(stages=[assembler, gbt]).fit(_fare_rows(train_staged))
+    model = Pipeline(stages=[assembler, gbt]).fit(_in_even_parts(_fare_rows(train_staged)))
     scored = model.transform(_fare_rows(score_staged))
     return scored.select("code_trip", "taxi_type", "fare_amount", "predicted_fare")
 

@@ -1,10 +1,10 @@
-"""The demand forecast must count every loaded month."""
+"""The demand forecast must count every loaded month; a training set is read in small parts."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from farebox.plans.analytics import demand_forecast
+from farebox.plans.analytics import _in_even_parts, demand_forecast
 
 
 def test_forecast_counts_every_loaded_month(spark):
@@ -17,3 +17,11 @@ def test_forecast_counts_every_loaded_month(spark):
     assert {(r["location_id"], r["day_of_week"], r["pickup_hour"]): round(r["expected_pickups"], 9) for r in got} == {
         (7, 2, 8): round(2 / 9 + 1 / 4, 9), (5, 3, 9): round(1 / 8, 9)}
     assert {r["forecast_month"] for r in got} == {dt.date(2024, 1, 1)}
+
+
+def test_a_large_training_set_is_split_into_even_parts(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    parts = _in_even_parts(rows, size=300)
+    held = parts.rdd.glom().map(len).collect()
+    assert len(held) == 4 and max(held) <= 300 and sum(held) == 1000
+    assert _in_even_parts(rows, size=1000) is rows
